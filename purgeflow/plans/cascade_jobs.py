@@ -10,7 +10,8 @@ from purgeflow.plans.context import open_purge
 from purgeflow.plans.run import owner_purge_steps, run_vendor_purge
 from purgeflow.plans.spec import PURGE_STEPS, SNAPSHOT_TABLES
 from purgeflow.session import new_run_dir
-from purgeflow.sources.tables import LIST_TABLE, PURGE_TABLES, folder_paths, join_path
+from purgeflow.sources.snapshot import write_and_read
+from purgeflow.sources.tables import PURGE_TABLES, folder_paths, join_path
 
 
 def frozen_purge(spark: SparkSession, tables_dir: str, label: str):
@@ -58,8 +59,7 @@ def purge_erasure_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = open_purge(spark, tables_dir, PURGE_TABLES, store=join_path(run, "scope"))
     p.scope.freeze_all()
     path = join_path(run, "removed_rows")
-    removed_rows(p.tables, p.scope).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return write_and_read(removed_rows(p.tables, p.scope), path)
 
 
 def sequential_purge_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from purgeflow.plans.cascade import STEP_COL, annotate_steps, cascade_purge
 from purgeflow.plans.cascade_jobs import frozen_purge
 from purgeflow.plans.spec import ROW_ID, SNAPSHOT_TABLES
 from purgeflow.session import new_run_dir
+from purgeflow.sources.snapshot import write_and_read
 from purgeflow.sources.tables import join_path
 
 # Tables the sweep and the closure never remove rows from.
@@ -34,31 +35,27 @@ def orphan_sweep(spark: SparkSession, tables: Mapping[str, DataFrame], work_dir:
     Only tables that lose rows in a round are rewritten for the next one.
     """
     current = dict(tables)
-    removed_paths = []
+    removed = []
     for rnd in range(1, MAX_ROUNDS + 1):
         orphans = find_orphans(current).where(~F.col("tbl").isin(*NEVER_REMOVED))
         path = join_path(work_dir, f"round={rnd}", "orphans")
-        orphans.select("tbl", "row_id").distinct().write.mode("errorifexists").parquet(path)
-        bad = spark.read.parquet(path)
+        bad = write_and_read(orphans.select("tbl", "row_id").distinct(), path)
         per_table = {r["tbl"]: r["n"] for r in bad.groupBy("tbl").agg(F.count(F.lit(1)).alias("n")).collect()}
         if not per_table:
             break
         for t in per_table:
             ids = bad.where(F.col("tbl") == t).select(F.col("row_id").alias("k"))
             rid = ROW_ID[t]
-            gone_path = join_path(work_dir, f"round={rnd}", "removed", t)
-            (semi_join(current[t], rid, ids, "k")
-             .select(F.lit(t).alias("tbl"), F.col(rid).cast("bigint").alias("row_id"), F.lit(rnd).alias("round"))
-             .write.mode("errorifexists").parquet(gone_path))
-            removed_paths.append(gone_path)
+            gone = semi_join(current[t], rid, ids, "k").select(
+                F.lit(t).alias("tbl"), F.col(rid).cast("bigint").alias("row_id"), F.lit(rnd).alias("round"))
+            removed.append(write_and_read(gone, join_path(work_dir, f"round={rnd}", "removed", t)))
             kept_path = join_path(work_dir, f"round={rnd}", "tables", t)
-            anti_join(current[t], rid, ids, "k").write.mode("errorifexists").parquet(kept_path)
-            current[t] = spark.read.parquet(kept_path)
+            current[t] = write_and_read(anti_join(current[t], rid, ids, "k"), kept_path)
     else:
         raise RuntimeError(f"orphan sweep did not settle within {MAX_ROUNDS} rounds")
-    if not removed_paths:
+    if not removed:
         return spark.createDataFrame([], "tbl string, row_id bigint, round int")
-    return spark.read.parquet(*removed_paths).select("tbl", "row_id", F.col("round").cast("int"))
+    return _union(removed).select("tbl", "row_id", F.col("round").cast("int"))
 
 
 def reference_closure(spark: SparkSession, tables: Mapping[str, DataFrame], seeds: DataFrame,
@@ -73,8 +70,7 @@ def reference_closure(spark: SparkSession, tables: Mapping[str, DataFrame], seed
     the joined rows, depth >= 1, repeated rows each time.
     """
     removed_path = join_path(work_dir, "depth=0")
-    seeds.select("tbl", "row_id").distinct().write.mode("errorifexists").parquet(removed_path)
-    frontier = spark.read.parquet(removed_path)
+    frontier = write_and_read(seeds.select("tbl", "row_id").distinct(), removed_path)
     removed = frontier
     out = []
     for depth in range(1, MAX_ROUNDS + 1):
@@ -88,8 +84,7 @@ def reference_closure(spark: SparkSession, tables: Mapping[str, DataFrame], seed
             joined.append(vals.select(F.lit(ref.table).alias("tbl"), "row_id"))
         new = anti_join_pair(_union(joined).distinct(), removed)
         path = join_path(work_dir, f"depth={depth}")
-        new.write.mode("errorifexists").parquet(path)
-        new = spark.read.parquet(path)
+        new = write_and_read(new, path)
         if new.isEmpty():
             break
         out.append(new.withColumn("depth", F.lit(depth)))
@@ -135,8 +130,7 @@ def sweep_after_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
     start = {}
     for t, df in cascade_purge(p.tables, p.scope).items():
         path = join_path(run, "start", t)
-        df.write.mode("errorifexists").parquet(path)
-        start[t] = spark.read.parquet(path)
+        start[t] = write_and_read(df, path)
     return orphan_sweep(spark, start, join_path(run, "rounds"))
 
 

@@ -75,7 +75,7 @@ def appended_group_and_vendor_keys(spark: SparkSession, tables_dir: str) -> Data
     path = join_path(new_run_dir(spark, "keyset-append"), "keys")
     store_keyset_append(groups, path)
     store_keyset_append(vendors, path)
-    return spark.read.parquet(path)
+    return spark.read.schema("k bigint").parquet(path)
 
 
 def appended_keys_in_memory(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ explicit next step; this run only produces the purged copy.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from purgeflow.plans.scope import PurgeScope
 from purgeflow.plans.spec import DEFAULT_SPEC, OWNER_STEP, PURGE_STEPS, SNAPSHOT_TABLES, PurgeSpec, Step
 from purgeflow.plans.worklist import build_worklist
 from purgeflow.sources.list_csv import csv_key_load
-from purgeflow.sources.snapshot import is_committed, new_attempt_id, path_exists, refuse_overlap
+from purgeflow.sources.snapshot import is_committed, new_attempt_id, path_exists, refuse_overlap, write_and_read
 from purgeflow.sources.tables import LIST_TABLE, join_path, read_tables
 
 REPORT_SCHEMA = T.StructType([
@@ -49,13 +50,16 @@ def run_vendor_purge(spark: SparkSession, inputs: Mapping[str, str], run_dir: st
                      list_csv: str | None = None, spec: PurgeSpec = DEFAULT_SPEC,
                      sequential: bool = False, steps: Sequence[Step] = PURGE_STEPS,
                      tables: Sequence[str] = SNAPSHOT_TABLES,
-                     on_table_written: Callable[[str, dict], None] | None = None) -> DataFrame:
+                     on_table_written: Callable[[str, dict], None] | None = None,
+                     max_parallel_tables: int = 8) -> DataFrame:
     """Purge the vendors of a list and write every table to a new snapshot.
 
     ``inputs`` maps table names to Parquet paths (``purge_list`` too, unless
     ``list_csv`` names the received list file). Returns the report: one row per
     table with rows_before, rows_removed and rows_after (and the written path).
-    ``on_table_written`` is called after each table is durably written.
+    ``on_table_written`` is called after each table is durably written (from
+    the thread that wrote it; tables are written concurrently, at most
+    ``max_parallel_tables`` at a time).
     """
     complete = join_path(run_dir, "complete")
     if is_committed(spark, join_path(complete, "*")):
@@ -74,16 +78,30 @@ def run_vendor_purge(spark: SparkSession, inputs: Mapping[str, str], run_dir: st
     scope = PurgeScope(data, worklist, join_path(run_dir, "scope", attempt)).freeze_all()
 
     purged = sequential_purge(data, scope, steps, tables) if sequential else None
-    records = []
-    for t in tables:
-        done = _read_progress(spark, run_dir, t)
-        if done is None:
-            done = _write_table(spark, t, data[t], purged[t] if purged else None, scope, steps,
-                                join_path(run_dir, "snapshot", t, attempt))
-            _write_progress(spark, run_dir, t, attempt, done)
-            if on_table_written:
-                on_table_written(t, done)
-        records.append(done)
+    done = {t: _read_progress(spark, run_dir, t) for t in tables}
+    todo = [t for t in tables if done[t] is None]
+
+    def write_one(t: str) -> dict:
+        record = _write_table(spark, t, data[t], purged[t] if purged else None, scope, steps,
+                              join_path(run_dir, "snapshot", t, attempt))
+        _write_progress(spark, run_dir, t, attempt, record)
+        if on_table_written:
+            on_table_written(t, record)
+        return record
+
+    # The table rewrites are independent: submit them together so that small
+    # tables do not wait behind the largest one, and the cluster stays busy.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(todo), max_parallel_tables))) as pool:
+        futures = {t: pool.submit(write_one, t) for t in todo}
+        errors = []
+        for t, fut in futures.items():
+            try:
+                done[t] = fut.result()
+            except Exception as exc:
+                errors.append(exc)
+        if errors:
+            raise errors[0]
+    records = [done[t] for t in tables]
 
     report = spark.createDataFrame([tuple(r[f.name] for f in REPORT_SCHEMA.fields) for r in records],
                                    REPORT_SCHEMA)
@@ -99,14 +117,14 @@ def _write_table(spark: SparkSession, table: str, df: DataFrame, purged: DataFra
         # the write, keep the unmarked rows.
         obs = Observation(f"purge_{table}_{path[-12:]}")
         annotated = annotate_steps(df, table, scope, steps)
-        (annotated.observe(obs, F.count(F.lit(1)).alias("seen"), F.count(F.col(STEP_COL)).alias("removed"))
-         .where(F.col(STEP_COL).isNull()).drop(STEP_COL)
-         .write.mode("errorifexists").parquet(path))
+        kept = (annotated.observe(obs, F.count(F.lit(1)).alias("seen"), F.count(F.col(STEP_COL)).alias("removed"))
+                .where(F.col(STEP_COL).isNull()).drop(STEP_COL))
+        written = write_and_read(kept, path)
         seen, removed = int(obs.get["seen"]), int(obs.get["removed"])
     else:
-        purged.write.mode("errorifexists").parquet(path)
+        written = write_and_read(purged, path)
         seen, removed = rows_before, None
-    rows_after = spark.read.parquet(path).count()
+    rows_after = written.count()
     if removed is None:
         removed = rows_before - rows_after
     if seen != rows_before or rows_before != removed + rows_after:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from purgeflow.functions.keys import MalformedKeyError, cast_key, is_malformed_bigint_text, parse_bigint_text
 from purgeflow.operators.keysets import Hop, KeySet, carry_keys, semi_join
 from purgeflow.plans.spec import KEYSET_NAMES, STORED_KEYSETS
+from purgeflow.sources.snapshot import write_and_read
 from purgeflow.sources.tables import join_path
 
 
@@ -98,9 +99,8 @@ class PurgeScope:
         counters = [F.count(F.when(F.col("keyset") == F.lit(n), True)).alias(n)
                     for n in names + [MALFORMED]]
         path = join_path(self.store, "keysets")
-        long.observe(obs, *counters).write.mode("errorifexists").partitionBy("keyset").parquet(path)
+        stored = write_and_read(long, path, ["keyset"], observe=(obs, *counters))
         sizes = obs.get
-        stored = self.worklist.sparkSession.read.parquet(path)
         if sizes[MALFORMED]:
             ids = [r["k"] for r in stored.where(F.col("keyset") == MALFORMED).select("k").take(5)]
             raise MalformedKeyError(f"response files {ids} hold a blob id that is not a 64-bit integer")
@@ -211,7 +211,5 @@ class PurgeScope:
     # -- storage ----------------------------------------------------------------
 
     def _freeze_table(self, name: str, df: DataFrame) -> DataFrame:
-        path = join_path(self.store, name)
-        df.write.mode("errorifexists").parquet(path)
-        return df.sparkSession.read.parquet(path)
+        return write_and_read(df, join_path(self.store, name))
 

@@ -74,7 +74,21 @@ def snapshot_write(df: DataFrame, dest: str, partition_by: Sequence[str] = (),
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(dest)
-    back = df.sparkSession.read.parquet(dest)
+    back = df.sparkSession.read.schema(df.schema).parquet(dest)
     if partition_by:
         back = back.select(*df.columns)
     return back
+
+
+def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = (), observe=None) -> DataFrame:
+    """Write ``df`` to a new folder and read it back with its own schema.
+
+    Reading with the known schema also works when the write produced no data
+    file (an empty result), where schema inference would fail.
+    """
+    writer = (df.observe(*observe) if observe else df).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    return back.select(*df.columns) if partition_by else back

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from purgeflow.operators.keysets import anti_join, semi_join
 from purgeflow.plans.context import open_purge
-from purgeflow.plans.spec import DEFAULT_SPEC, PurgeSpec
+from purgeflow.plans.spec import DEFAULT_SPEC, WORKLIST_SCHEMA, PurgeSpec
 from purgeflow.plans.worklist import build_worklist
 from purgeflow.session import new_run_dir
 from purgeflow.sources.tables import folder_paths, join_path, read_folder
@@ -94,7 +94,7 @@ def dropped_per_day(spark: SparkSession, record_source: str, schema: T.StructTyp
 
 
 def latest_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    all_batches = spark.read.parquet(out_path)
+    all_batches = spark.read.schema("day date, dropped bigint, batch_id bigint").parquet(out_path)
     last = all_batches.agg(F.max("batch_id").alias("__last"))
     return all_batches.join(last, F.col("batch_id") == F.col("__last")).select(
         "day", F.col("dropped").cast("bigint"))
@@ -110,7 +110,7 @@ def streamed_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = join_path(run, "worklist")
     list_intake(spark, folder_paths(tables_dir, ["purge_list"])["purge_list"], tables, out,
                 join_path(run, "checkpoint"))
-    return spark.read.parquet(out)
+    return spark.read.schema(WORKLIST_SCHEMA).parquet(out)
 
 
 def _frozen_services(spark: SparkSession, tables_dir: str, run: str):
@@ -127,7 +127,7 @@ def streamed_record_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = spark.read.parquet(src).schema
     out = join_path(run, "monitor_record")
     record_erasure_filter(spark, src, schema, services, out, join_path(run, "checkpoint"))
-    return spark.read.parquet(out)
+    return spark.read.schema(T.StructType([schema[c] for c in RECORD_COLUMNS])).parquet(out)
 
 
 def streamed_drop_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
