@@ -69,7 +69,9 @@ def snapshot_write(df: DataFrame, dest: str, partition_by: Sequence[str] = (),
     The destination may not overlap any file ``df`` reads. Column names, types
     and values, NULLs included, come back unchanged.
     """
-    refuse_overlap(dest, list(df.inputFiles()) + list(extra_inputs))
+    files = list(df.inputFiles())
+    folders = {f.rsplit("/", 1)[0] for f in files}
+    refuse_overlap(dest, files + sorted(folders) + list(extra_inputs))
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
