@@ -19,7 +19,7 @@ explicit next step; this run only produces the purged copy.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -91,16 +91,16 @@ def run_vendor_purge(spark: SparkSession, inputs: Mapping[str, str], run_dir: st
 
     # The table rewrites are independent: submit them together so that small
     # tables do not wait behind the largest one, and the cluster stays busy.
+    # The first failure stops the run: tables not yet started are not started.
     with ThreadPoolExecutor(max_workers=max(1, min(len(todo), max_parallel_tables))) as pool:
-        futures = {t: pool.submit(write_one, t) for t in todo}
-        errors = []
-        for t, fut in futures.items():
-            try:
-                done[t] = fut.result()
-            except Exception as exc:
-                errors.append(exc)
-        if errors:
-            raise errors[0]
+        futures = {pool.submit(write_one, t): t for t in todo}
+        for fut in as_completed(futures):
+            exc = fut.exception()
+            if exc is not None:
+                for other in futures:
+                    other.cancel()
+                raise exc
+            done[futures[fut]] = fut.result()
     records = [done[t] for t in tables]
 
     report = spark.createDataFrame([tuple(r[f.name] for f in REPORT_SCHEMA.fields) for r in records],
