@@ -120,3 +120,20 @@ def test_header_only_list_changes_nothing(spark, scratch):
     d = tiny.build(spark, scratch + "/in", list_numbers=[])
     report = run_vendor_purge(spark, folder_paths(d), scratch + "/run").collect()
     assert all(r["rows_removed"] == 0 and r["rows_after"] == r["rows_before"] for r in report)
+
+
+def test_per_vendor_erasure(spark, tiny_dir, scratch):
+    from purgeflow.plans.erasure_report import erasure_by_vendor
+    p = _purge(spark, tiny_dir, store=scratch + "/scope")
+    got = {(r["vendor_id"], r["tbl"]): r["rows_removed"]
+           for r in erasure_by_vendor(p.tables, p.scope, p.scope.worklist).collect()}
+    assert got == {
+        (1, "client_vendor"): 1, (1, "address"): 2, (1, "vendor_group"): 1, (1, "compliance_event"): 1,
+        (1, "monitor_subject"): 2, (1, "monitor_service"): 1, (1, "monitor_record"): 2,
+        (1, "service_request"): 1, (1, "file_entity"): 1, (1, "file_stream"): 1,
+        (2, "client_vendor"): 1, (2, "address"): 1, (2, "monitor_subject"): 1,
+        (4, "client_vendor"): 1, (4, "address"): 1,
+        (7, "client_vendor"): 1,
+        (None, "monitor_subject"): 1, (None, "monitor_service"): 1, (None, "monitor_record"): 1,
+        (None, "service_request"): 1,
+    }
