@@ -111,6 +111,20 @@ def shared_reference_guard(candidates: Mapping[str, DataFrame | KeySet],
     return out.groupBy("keyset", "k").agg(F.count(F.lit(1)).alias("outside_refs"))
 
 
+def check_expected_counts(counts: DataFrame, expected: Mapping[str, int], name_col: str = "check_name",
+                          count_col: str = "n") -> DataFrame:
+    """(check_name, n, expected, ok) for every expected check; a missing count is 0.
+
+    Checks report and never raise, so a purge can run and be reviewed after.
+    """
+    spark = counts.sparkSession
+    exp = spark.createDataFrame(list(expected.items()), f"{name_col} string, expected bigint")
+    got = counts.select(F.col(name_col), F.col(count_col).cast("bigint").alias("__n"))
+    return exp.join(got, name_col, "left").select(
+        name_col, F.coalesce(F.col("__n"), F.lit(0)).cast("bigint").alias("n"), "expected",
+        (F.coalesce(F.col("__n"), F.lit(0)) == F.col("expected")).alias("ok"))
+
+
 # Jobs over a folder of input tables ---------------------------------------------
 
 

@@ -66,8 +66,14 @@ def survivors(df: DataFrame, table: str, scope: PurgeScope, steps: Sequence[Step
 
 def cascade_purge(tables: Mapping[str, DataFrame], scope: PurgeScope,
                   steps: Sequence[Step] = PURGE_STEPS,
-                  names: Iterable[str] = SNAPSHOT_TABLES) -> dict[str, DataFrame]:
-    """Every table as it stands after the purge, each key set evaluated on the input."""
+                  names: Iterable[str] = SNAPSHOT_TABLES, sequential: bool = False) -> dict[str, DataFrame]:
+    """Every table as it stands after the purge, each key set evaluated on the input.
+
+    Tables without steps (such as vendor_owner) come back unchanged.
+    ``sequential=True`` runs the steps in order instead (see ``sequential_purge``).
+    """
+    if sequential:
+        return sequential_purge(tables, scope, steps, names)
     return {t: survivors(tables[t], t, scope, steps) for t in names}
 
 

@@ -39,18 +39,14 @@ def expected_zero_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each row says whether the observed count matched; a failed check is
     reported, never raised.
     """
+    from purgeflow.plans.audit import check_expected_counts
     p = frozen_purge(spark, tables_dir, "checks")
     counts = step_counts(p.tables, p.scope)
     n_coll = p.scope.frame("collections").agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("collections").alias("check_name"), "n")
     steps = counts.where(F.col("step").isin(6, 11)).select(
         F.concat(F.lit("step_"), F.col("step").cast("string")).alias("check_name"), "n")
-    observed = n_coll.unionByName(steps)
-    expected = spark.createDataFrame([("collections", 0), ("step_6", 0), ("step_11", 0)],
-                                     "check_name string, expected bigint")
-    return expected.join(observed, "check_name", "left").select(
-        "check_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "expected",
-        (F.coalesce(F.col("n"), F.lit(0)) == F.col("expected")).alias("ok"))
+    return check_expected_counts(n_coll.unionByName(steps), {"collections": 0, "step_6": 0, "step_11": 0})
 
 
 def purge_erasure_log(spark: SparkSession, tables_dir: str) -> DataFrame:

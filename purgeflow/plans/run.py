@@ -111,7 +111,6 @@ def run_vendor_purge(spark: SparkSession, inputs: Mapping[str, str], run_dir: st
 
 def _write_table(spark: SparkSession, table: str, df: DataFrame, purged: DataFrame | None,
                  scope: PurgeScope, steps: Sequence[Step], path: str) -> dict:
-    rows_before = df.count()
     if purged is None:
         # One scan: mark each row with its first step, count on the way through
         # the write, keep the unmarked rows.
@@ -121,8 +120,10 @@ def _write_table(spark: SparkSession, table: str, df: DataFrame, purged: DataFra
                 .where(F.col(STEP_COL).isNull()).drop(STEP_COL))
         written = write_and_read(kept, path)
         seen, removed = int(obs.get["seen"]), int(obs.get["removed"])
+        rows_before = seen
     else:
         written = write_and_read(purged, path)
+        rows_before = df.count()
         seen, removed = rows_before, None
     rows_after = written.count()
     if removed is None:

@@ -213,3 +213,13 @@ class PurgeScope:
     def _freeze_table(self, name: str, df: DataFrame) -> DataFrame:
         return write_and_read(df, join_path(self.store, name))
 
+
+
+def resolve_scope(tables: Mapping[str, DataFrame], worklist: DataFrame, store: str | None = None) -> PurgeScope:
+    """Turn a resolved worklist into the purge's named key sets.
+
+    With ``store`` every set is written there once, before anything changes,
+    and read back (frozen); without it the sets stay lazy plans.
+    """
+    scope = PurgeScope(tables, worklist, store)
+    return scope.freeze_all() if store else scope

@@ -106,7 +106,10 @@ def rewrite_affected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         if touched:
             dest = join_path(run, "data", t)
             refuse_overlap(dest, p.tables[t].inputFiles())
-            (ann.where(F.col("__file").isin(touched) & F.col(STEP_COL).isNull())
+            # Only the affected files are read again: the file list joins on the hidden path column.
+            (ann.join(affected.withColumnRenamed("__file", "__hit_file"),
+                      F.col("__file") == F.col("__hit_file"), "left_semi")
+             .where(F.col(STEP_COL).isNull())
              .drop("__file", STEP_COL).write.mode("errorifexists").parquet(dest))
             entries += [(t, f, True) for f in spark.read.parquet(dest).inputFiles()]
     file_list = join_path(run, "file_list")
