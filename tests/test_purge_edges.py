@@ -137,3 +137,16 @@ def test_per_vendor_erasure(spark, tiny_dir, scratch):
         (None, "monitor_subject"): 1, (None, "monitor_service"): 1, (None, "monitor_record"): 1,
         (None, "service_request"): 1,
     }
+
+
+def test_expected_counts_and_stored_scope(spark, tiny_dir, scratch):
+    from purgeflow.plans.audit import check_expected_counts
+    from purgeflow.plans.scope import resolve_scope
+    counts = spark.createDataFrame([("collections", 1), ("step_11", 0)], "check_name string, n long")
+    got = {r["check_name"]: (r["n"], r["ok"]) for r in
+           check_expected_counts(counts, {"collections": 0, "step_6": 0, "step_11": 0}).collect()}
+    assert got == {"collections": (1, False), "step_6": (0, True), "step_11": (0, True)}
+    p = _purge(spark, tiny_dir)
+    stored = resolve_scope(p.tables, p.worklist, scratch + "/scope")
+    assert stored.keyset("services").rows == 2 and stored.keyset("blobs").rows == 1
+    assert sorted(r["k"] for r in stored.frame("vendors").collect()) == [1, 2, 4, 7]
