@@ -144,6 +144,14 @@ def near_duplicate_groups(docs: DataFrame, work_dir: str, width: int = 5, percen
         .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def keep_one_of_each_group(docs: DataFrame, work_dir: str, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group, the document with the smallest doc_id stays."""
+    groups = near_duplicate_groups(docs, work_dir, width, percent)
+    stay = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
+    return docs.join(stay, docs["doc_id"].eqNullSafe(stay["doc_id"]), "left_semi") \
+        .withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+
+
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, 85 % in common."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

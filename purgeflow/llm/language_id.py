@@ -148,6 +148,20 @@ def sample_texts(docs: DataFrame, usable: Column) -> dict[str, list[str]]:
     return out
 
 
+def predict_texts(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each text, as ``identify_languages`` defines them."""
+    names, scores = np.full(len(texts), "und", object), np.zeros(len(texts))
+    if model.names:
+        counts, lengths = phrases(model, texts)
+        entropy = counts * model.bits / np.maximum(lengths, 1)[:, None]
+        ranked = np.sort(entropy, axis=1)
+        letters = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+        names[letters] = np.array(model.names, object)[entropy.argmin(axis=1)][letters]
+        gap = 1 - ranked[:, 0] / np.maximum(ranked[:, 1], 1e-9) if len(model.names) > 1 else np.ones(len(texts))
+        scores[letters] = gap[letters]
+    return names, scores
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Predicted language of every text: doc_id, lang_pred, score.
 
@@ -159,24 +173,28 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for part in slices(batches):
-            texts = part.column("text")
-            names, scores = np.full(len(texts), "und", object), np.zeros(len(texts))
-            if model.names:
-                counts, lengths = phrases(model, texts)
-                entropy = counts * model.bits / np.maximum(lengths, 1)[:, None]
-                ranked = np.sort(entropy, axis=1)
-                letters = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-                names[letters] = np.array(model.names, object)[entropy.argmin(axis=1)][letters]
-                gap = 1 - ranked[:, 0] / np.maximum(ranked[:, 1], 1e-9) if len(model.names) > 1 else np.ones(len(texts))
-                scores[letters] = gap[letters]
+            names, scores = predict_texts(shared.value, part.column("text"))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)],
                                              ["doc_id", "lang_pred", "score"])
 
     return texts_of(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
+def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose text has a language, with that language in the column ``lang``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            names, _ = predict_texts(shared.value, pc.fill_null(part.column("text"), ""))
+            at = part.schema.get_field_index("lang")
+            yield part.set_column(at, part.schema.field(at), pa.array(names, part.schema.field(at).type)) \
+                .filter(pa.array(names != "und"))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """A fixed third of the documents, never learned from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))

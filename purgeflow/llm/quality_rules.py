@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LABELLED_ROWS = 20_000   # labelled documents learned from, drawn by hash
-CUTS = 24                # thresholds tried per statistic
+CUTS = 24                # thresholds tried per statistic, from each side's quantiles
 MAX_CONDITIONS = 4
 MIN_COVERED = 5
 MIN_PRECISION = 0.97     # of a rule, on the rows it was grown on and on those held back
 
 SPACE = r"[\x20\x09-\x0D]+"
-FEATURES = ["word_length", "symbols_per_word", "repeated_lines", "repeated_words", "capitals", "marks_per_word", "words"]
+FEATURES = ["symbols_per_word", "marks_per_word", "capitals", "repeated_lines", "repeated_words"]
 
 
 class Condition(NamedTuple):
@@ -65,8 +65,12 @@ def repeated_window_words(words: Column, width: int = 5) -> Column:
     return _let(words, of_words)
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and the counts that the rules use; a NULL text counts as empty, repeated rows each give a row."""
+def text_statistics(docs: DataFrame, *carried: str) -> DataFrame:
+    """The counts that the rules use, beside the ``carried`` columns (doc_id if none are named).
+
+    A NULL text counts as empty; repeated rows each give a row.
+    """
+    carried = carried or ("doc_id",)
     text = F.coalesce("text", F.lit(""))
     words = F.filter(F.split(text, SPACE), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda s: s.rlike(r"[^\x20\x09-\x0D]"))
@@ -77,21 +81,20 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     line_counts = _let(lines, lambda s: F.struct(F.size(s).cast("long").alias("n_lines"),
                                                  (F.size(s) - F.size(F.array_distinct(s))).cast("long").alias("n_dup_lines")))
     return docs.select(
-        "doc_id", counts.alias("w"), line_counts.alias("l"),
+        *carried, counts.alias("w"), line_counts.alias("l"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
         F.regexp_count(text, F.lit(r"[!?]")).cast("long").alias("n_marks"),
-    ).select("doc_id", "w.*", "l.*", "n_symbols", "n_capitals", "n_marks")
+    ).select(*carried, "w.*", "l.*", "n_symbols", "n_capitals", "n_marks")
 
 
 def with_features(stats: DataFrame) -> DataFrame:
     """Add the ratios that thresholds are set on."""
     words, chars, lines = (F.greatest(F.col(c), F.lit(1)) for c in ("n_words", "word_chars", "n_lines"))
     return stats.withColumns({
-        "word_length": F.col("word_chars") / words, "symbols_per_word": F.col("n_symbols") / words,
+        "symbols_per_word": F.col("n_symbols") / words,
         "repeated_lines": F.col("n_dup_lines") / lines, "repeated_words": F.col("n_repeat_words") / words,
-        "capitals": F.col("n_capitals") / chars, "marks_per_word": F.col("n_marks") / words,
-        "words": F.col("n_words").cast("double")})
+        "capitals": F.col("n_capitals") / chars, "marks_per_word": F.col("n_marks") / words})
 
 
 def learn_rules(rows: list[tuple]) -> list[Rule]:
@@ -106,8 +109,11 @@ def learn_rules(rows: list[tuple]) -> list[Rule]:
     everything = mask(lambda r: True)
     conditions = {}
     for i, name in enumerate(FEATURES):
-        values = sorted(r[i] for r in rows)
-        for cut in sorted({values[k * (len(values) - 1) // CUTS] for k in range(CUTS + 1)} if values else ()):
+        cuts = set()
+        for side in (True, False):   # quantiles of the bad and of the good documents
+            values = sorted(r[i] for r in rows if bool(r[-2]) == side)
+            cuts.update(values[k * (len(values) - 1) // CUTS] for k in range(CUTS + 1) if values)
+        for cut in sorted(cuts):
             conditions[Condition(name, True, cut)] = mask(lambda r, i=i, cut=cut: r[i] >= cut)
             conditions[Condition(name, False, cut)] = mask(lambda r, i=i, cut=cut: r[i] <= cut)
 
@@ -167,17 +173,23 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame) -> list[Rule]:
     return learn_rules(sorted(tuple(r) for r in rows.collect()))
 
 
-def judge_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Statistics and verdict of every document: doc_id, the counts, base_failed, kept.
+def judge_quality(docs: DataFrame, rules: list[Rule], *carried: str) -> DataFrame:
+    """Statistics and verdict of every document: the carried columns (or doc_id), the counts, base_failed, kept.
 
     ``base_failed`` marks texts under 10 words or with over 20 % of their words in repeated
     five-word windows; they are not kept, nor are those that a rule covers.
     """
-    stats = with_features(text_statistics(docs))
+    stats = with_features(text_statistics(docs, *carried))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return stats.withColumn("base_failed", failed).withColumn("kept", ~failed & verdict(rules))
 
 
+def keep_good_documents(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text is kept."""
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return judge_quality(rows, rules, "row").filter("kept").select("row.*")
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality verdict on each document by rules learned from the labels table."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
