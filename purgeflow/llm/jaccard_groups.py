@@ -126,11 +126,12 @@ def near_duplicate_groups(docs: DataFrame, work_dir: str, width: int = 5, percen
     x, y = matrix.alias("x"), matrix.alias("y")
     opened = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.grp") < F.col("y.grp")) &
                     _can_link(F.col("x.n"), F.col("x.shared"), F.col("y.n"), F.col("y.shared"), percent)) \
-        .select("x.shingle", F.col("x.grp").alias("g"), F.col("y.grp").alias("h"))
-    of = lambda grp, side: member.select("shingle", F.col("grp").alias(grp), F.col("class").alias(side),
+        .select(F.col("x.grp").alias("g"), F.col("y.grp").alias("h")).distinct()
+    inside = member.select("grp", "class", "n", "shared").distinct()
+    of = lambda grp, side: inside.select(F.col("grp").alias(grp), F.col("class").alias(side),
                                          F.col("n").alias(f"n_{side}"), F.col("shared").alias(f"k_{side}"))
-    pairs = opened.join(of("g", "a"), ["shingle", "g"]).join(of("h", "b"), ["shingle", "h"]) \
-        .filter(_can_link(F.col("n_a"), F.col("k_a"), F.col("n_b"), F.col("k_b"), percent)).select("a", "b").distinct()
+    pairs = opened.join(of("g", "a"), "g").join(of("h", "b"), "h") \
+        .filter(_can_link(F.col("n_a"), F.col("k_a"), F.col("n_b"), F.col("k_b"), percent)).select("a", "b")
     links = first.union(_linked(pairs, sets, percent))
     roots = connected_components(links, f"{work_dir}/all")
 
