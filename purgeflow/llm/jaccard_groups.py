@@ -27,6 +27,7 @@ from purgeflow.llm.components import connected_components
 from purgeflow.llm.shingles import mix, shingle_sets
 from purgeflow.session import new_run_dir
 
+BLOCK_SHINGLES = 50_000
 BROADCAST_ROWS = 2_000_000   # a table of ids up to this counted size is sent to every executor
 
 
@@ -70,6 +71,31 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .filter(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
 
 
+def _links_between(opened: DataFrame, member: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """A link (a, b) from each class of the smaller group to each block of the larger one that holds any.
+
+    One is enough, since the classes of a group are linked already. The larger group's sets
+    are read in blocks of about BLOCK_SHINGLES, so rows grow with the members, not with the pairs.
+    """
+    size = member.groupBy("grp").agg(F.count("*").alias("classes"), F.sum("n").alias("total"))
+    of = lambda side: size.select(F.col("grp").alias(side), F.struct("classes", "total", "grp").alias(f"size_{side}"))
+    sides = opened.join(of("g"), "g").join(of("h"), "h") \
+        .select(F.greatest("size_g", "size_h").alias("large"), F.least("size_g", "size_h")["grp"].alias("small")) \
+        .select("small", F.col("large.grp").alias("large"))
+    full = member.join(sets.select("class", "shingles"), "class")
+    block = F.pmod(F.col("class"), F.ceil(F.col("total") / BLOCK_SHINGLES)).alias("block")
+    blocks = full.join(size, "grp").join(sides.select(F.col("large").alias("grp")).distinct(), "grp", "left_semi") \
+        .groupBy(F.col("grp").alias("large"), block).agg(F.collect_list(F.struct("class", "n", "shared", "shingles")).alias("members"))
+
+    def similar(m: Column) -> Column:
+        both = F.size(F.array_intersect(m["shingles"], F.col("shingles")))
+        return _can_link(m["n"], m["shared"], F.col("n"), F.col("shared"), percent) & \
+            (100 * both >= percent * (m["n"] + F.col("n") - both))
+
+    return sides.join(full.withColumnRenamed("grp", "small"), "small").join(blocks, "large") \
+        .select(F.col("class").alias("a"), F.get(F.filter("members", similar), F.lit(0))["class"].alias("b")).filter("b is not null")
+
+
 def near_duplicate_groups(docs: DataFrame, work_dir: str, width: int = 5, percent: int = 80) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (the smallest doc_id it is linked to, directly or not).
 
@@ -127,12 +153,7 @@ def near_duplicate_groups(docs: DataFrame, work_dir: str, width: int = 5, percen
     opened = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.grp") < F.col("y.grp")) &
                     _can_link(F.col("x.n"), F.col("x.shared"), F.col("y.n"), F.col("y.shared"), percent)) \
         .select(F.col("x.grp").alias("g"), F.col("y.grp").alias("h")).distinct()
-    inside = member.select("grp", "class", "n", "shared").distinct()
-    of = lambda grp, side: inside.select(F.col("grp").alias(grp), F.col("class").alias(side),
-                                         F.col("n").alias(f"n_{side}"), F.col("shared").alias(f"k_{side}"))
-    pairs = opened.join(of("g", "a"), "g").join(of("h", "b"), "h") \
-        .filter(_can_link(F.col("n_a"), F.col("k_a"), F.col("n_b"), F.col("k_b"), percent)).select("a", "b")
-    links = first.union(_linked(pairs, sets, percent))
+    links = first.union(_links_between(opened, member.select("grp", "class", "n", "shared").distinct(), sets, percent))
     roots = connected_components(links, f"{work_dir}/all")
 
     # The smallest document of each component, for its classes; all other classes stand alone.
