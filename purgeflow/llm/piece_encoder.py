@@ -16,7 +16,7 @@ from collections.abc import Callable
 import numpy as np
 
 # Pieces a worker remembers (about 200 bytes each). Beyond it, it keeps those of the texts at hand.
-MAX_PIECES = 1_500_000
+MAX_PIECES = 1_000_000
 
 _RUN_OF_SPACES = re.compile(r" (?:[\s\u180e]|$)")
 _WORD_START = re.compile(r" (?=[^\s\u180e])")

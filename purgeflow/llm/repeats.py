@@ -29,7 +29,7 @@ from purgeflow.llm.shingles import mix
 from purgeflow.session import new_run_dir
 
 TRIGGER = 40
-CHUNK_BYTES = 8_000_000      # longer texts are hashed in overlapping chunks of this size
+CHUNK_BYTES = 2_000_000      # longer texts are hashed in overlapping chunks of this size
 
 _BYTE = mix(np.arange(1_001, 1_257, dtype=np.uint64))
 _BASE, _ONE = 0x9E3779B97F4A7C15, np.uint64(1)
@@ -115,7 +115,7 @@ def _phrases(texts: DataFrame, length: int) -> DataFrame:
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
+        for rows in slices(batches, size=CHUNK_BYTES):
             doc, mark = np.asarray(rows.column("doc")), np.asarray(rows.column("mark"))
             for data, text, first, base in _chunks(rows.column("text").cast(pa.binary()).to_pylist(), length):
                 hashes = Hashes(data)
@@ -143,7 +143,7 @@ def _suffixes(texts: DataFrame, length: int) -> DataFrame:
     """The strings that start in the listed ``places`` of each text: hash, document, place; ``known`` as for phrases."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
+        for rows in slices(batches, size=CHUNK_BYTES):
             docs, marks, places = rows.column("doc").to_pylist(), rows.column("mark").to_pylist(), rows.column("places")
             found = []
             for doc, mark, text, own in zip(docs, marks, rows.column("text").cast(pa.binary()).to_pylist(), places):
