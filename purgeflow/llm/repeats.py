@@ -98,10 +98,12 @@ def _joined(parts: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray
 
 
 def _first_of_each(key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Which rows have no earlier row with their key."""
+    """Which rows have no earlier row with their key; a repeated row of the table isn't earlier than itself."""
     order = np.lexsort((place, doc, key))
-    first = np.ones(len(key), bool)
-    first[order[1:]] = key[order[1:]] != key[order[:-1]]
+    run = np.append(True, key[order[1:]] != key[order[:-1]])
+    start = order[np.maximum.accumulate(np.where(run, np.arange(len(key)), 0))]
+    first = np.empty(len(key), bool)
+    first[order] = (doc[order] == doc[start]) & (place[order] == place[start])
     return first
 
 
