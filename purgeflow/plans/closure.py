@@ -10,6 +10,7 @@ round.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,6 @@ from purgeflow.sources.tables import join_path
 
 # Tables the sweep and the closure never remove rows from.
 NEVER_REMOVED = ("vendor_owner",)
-MAX_ROUNDS = 1000
 
 
 def orphan_sweep(spark: SparkSession, tables: Mapping[str, DataFrame], work_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def orphan_sweep(spark: SparkSession, tables: Mapping[str, DataFrame], work_dir:
     """
     current = dict(tables)
     removed = []
-    for rnd in range(1, MAX_ROUNDS + 1):
+    for rnd in count(1):   # every round removes a row, so this ends
         orphans = find_orphans(current).where(~F.col("tbl").isin(*NEVER_REMOVED))
         path = join_path(work_dir, f"round={rnd}", "orphans")
         bad = write_and_read(orphans.select("tbl", "row_id").distinct(), path)
@@ -51,8 +51,6 @@ def orphan_sweep(spark: SparkSession, tables: Mapping[str, DataFrame], work_dir:
             removed.append(write_and_read(gone, join_path(work_dir, f"round={rnd}", "removed", t)))
             kept_path = join_path(work_dir, f"round={rnd}", "tables", t)
             current[t] = write_and_read(anti_join(current[t], rid, ids, "k"), kept_path)
-    else:
-        raise RuntimeError(f"orphan sweep did not settle within {MAX_ROUNDS} rounds")
     if not removed:
         return spark.createDataFrame([], "tbl string, row_id bigint, round int")
     return _union(removed).select("tbl", "row_id", F.col("round").cast("int"))
@@ -73,15 +71,18 @@ def reference_closure(spark: SparkSession, tables: Mapping[str, DataFrame], seed
     frontier = write_and_read(seeds.select("tbl", "row_id").distinct(), removed_path)
     removed = frontier
     out = []
-    for depth in range(1, MAX_ROUNDS + 1):
+    for depth in count(1):   # every round adds a row, so this ends
+        reached = {r["tbl"] for r in frontier.select("tbl").distinct().collect()}
         joined = []
         for ref in references:
-            if ref.table in NEVER_REMOVED or ref.table not in tables:
+            if ref.table in NEVER_REMOVED or ref.table not in tables or ref.target not in reached:
                 continue
             src = tables[ref.table]
             keys = frontier.where(F.col("tbl") == ref.target).select(F.col("row_id").alias("k"))
             vals = semi_join(reference_values(src, ref), "ref_id", keys, "k").select("row_id")
             joined.append(vals.select(F.lit(ref.table).alias("tbl"), "row_id"))
+        if not joined:
+            break
         new = anti_join_pair(_union(joined).distinct(), removed)
         path = join_path(work_dir, f"depth={depth}")
         new = write_and_read(new, path)
@@ -90,8 +91,6 @@ def reference_closure(spark: SparkSession, tables: Mapping[str, DataFrame], seed
         out.append(new.withColumn("depth", F.lit(depth)))
         removed = removed.unionByName(new)
         frontier = new
-    else:
-        raise RuntimeError(f"reference closure did not settle within {MAX_ROUNDS} rounds")
     if not out:
         return spark.createDataFrame([], "tbl string, row_id bigint, depth int")
     ids = _union(out)
@@ -108,6 +107,12 @@ def reference_closure(spark: SparkSession, tables: Mapping[str, DataFrame], seed
     return _union(parts)
 
 
+def reference_columns(table: str) -> list[str]:
+    """The columns a sweep needs of a table: its row id, its references, and what others refer to."""
+    own = {r.column.split(".")[0] for r in REFERENCES if r.table == table}
+    return sorted({ROW_ID[table]} | own | {r.target_col for r in REFERENCES if r.target == table})
+
+
 def anti_join_pair(df: DataFrame, other: DataFrame) -> DataFrame:
     """Rows of (tbl, row_id) not present in ``other``; one equi-join on both columns."""
     return df.join(other.select("tbl", "row_id"), ["tbl", "row_id"], "left_anti")
@@ -130,7 +135,7 @@ def sweep_after_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
     start = {}
     for t, df in cascade_purge(p.tables, p.scope).items():
         path = join_path(run, "start", t)
-        start[t] = write_and_read(df, path)
+        start[t] = write_and_read(df.select(*reference_columns(t)), path)
     return orphan_sweep(spark, start, join_path(run, "rounds"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,57 +13,25 @@ from purgeflow.plans.context import open_purge
 from purgeflow.plans.spec import PURGE_STEPS, SNAPSHOT_TABLES
 from purgeflow.sources.tables import PURGE_TABLES
 
-# Bernoulli sampling fraction of the estimate, and how many standard errors
-# must fit inside the allowed error before a sampled figure is trusted.
-SAMPLE_FRACTION = 0.3
-Z = 4.0
 
+def removed_counts(tables, scope) -> dict[str, int]:
+    """Rows the purge removes from each table; tables without steps lose none.
 
-def estimate_removed(tables, scope, fraction: float = SAMPLE_FRACTION, seed: int = 17,
-                     rel_err: float = 0.05, abs_err: float = 100.0) -> dict[str, float]:
-    """Per table, an estimate of the rows the purge removes, within max(rel_err, abs_err).
-
-    Each table's steps are evaluated on a Bernoulli sample of its rows (any skew
-    is sampled proportionally) and scaled up. A table whose sampled figure is
-    not precise enough (Z standard errors exceed the allowed error) is counted
-    exactly instead, so every figure is within bounds with high probability.
-    Tables without steps are exactly 0.
+    One pass over the columns that the steps read, with counts summed before any
+    shuffle. Sampling rows would read the same files and save nothing.
     """
-    with_steps = sorted({s.table for s in PURGE_STEPS})
     parts = []
-    for t in with_steps:
-        ann = annotate_steps(tables[t].sample(False, fraction, seed), t, scope)
-        parts.append(ann.agg(F.count(F.col(STEP_COL)).alias("m")).select(F.lit(t).alias("tbl"), "m"))
-    sampled = parts[0]
-    for p in parts[1:]:
-        sampled = sampled.unionByName(p)
-    out: dict[str, float] = {t: 0.0 for t in SNAPSHOT_TABLES}
-    exact_needed = []
-    for r in sampled.collect():
-        est = r["m"] / fraction
-        se = math.sqrt(max(est, 1.0) * (1 - fraction) / fraction)
-        if Z * se <= max(rel_err * est, abs_err):
-            out[r["tbl"]] = float(est)
-        else:
-            exact_needed.append(r["tbl"])
-    if exact_needed:
-        exact = []
-        for t in exact_needed:
-            ann = annotate_steps(tables[t], t, scope)
-            exact.append(ann.agg(F.count(F.col(STEP_COL)).alias("n")).select(F.lit(t).alias("tbl"), "n"))
-        merged = exact[0]
-        for p in exact[1:]:
-            merged = merged.unionByName(p)
-        for r in merged.collect():
-            out[r["tbl"]] = float(r["n"])
-    return out
+    for t in sorted({s.table for s in PURGE_STEPS}):
+        ann = annotate_steps(tables[t], t, scope)
+        parts.append(ann.agg(F.count(F.col(STEP_COL)).alias("n")).select(F.lit(t).alias("tbl"), "n"))
+    return dict.fromkeys(SNAPSHOT_TABLES, 0) | {r["tbl"]: r["n"] for r in reduce(DataFrame.unionByName, parts).collect()}
 
 
 def purge_impact_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(tbl, est_removed) for every table of the purge's snapshot; nothing is written."""
     p = open_purge(spark, tables_dir, PURGE_TABLES)
-    est = estimate_removed(p.tables, p.scope)
-    return spark.createDataFrame([(t, est[t]) for t in SNAPSHOT_TABLES], "tbl string, est_removed double")
+    est = removed_counts(p.tables, p.scope)
+    return spark.createDataFrame([(t, float(est[t])) for t in SNAPSHOT_TABLES], "tbl string, est_removed double")
 
 
 def heaviest_purged_services(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:

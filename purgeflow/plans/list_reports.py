@@ -22,9 +22,9 @@ def unresolved_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List lines that resolve to no eligible vendor, with the first reason that applies.
 
     Reasons: 'null' (empty line), 'ineligible' (the number exists, but in
-    another tenant or outside the window), 'near_match' (equal to an eligible
-    number once spaces and leading zeros are dropped), else 'unknown'. Written
-    as a quarantine table and read back.
+    another tenant or outside the window), 'near_match' (without surrounding
+    spaces and leading zeros it equals an eligible number without leading
+    zeros), else 'unknown'. Written as a quarantine table and read back.
     """
     t = read_folder(spark, tables_dir, ["purge_list", "client_vendor"])
     cv = t["client_vendor"]
@@ -33,7 +33,7 @@ def unresolved_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = cv.where(F.col("vendornumber").isNotNull()).select(
         F.col("vendornumber").alias("__known")).distinct().withColumn("__is_known", F.lit(True))
     near = (cv.where(eligible_vendor_predicate(cv, DEFAULT_SPEC))
-            .select(_stripped(F.col("vendornumber")).alias("__near")).where(F.col("__near").isNotNull())
+            .select(F.regexp_replace("vendornumber", r"^0+", "").alias("__near")).where(F.col("__near").isNotNull())
             .distinct().withColumn("__is_near", F.lit(True)))
     joined = (missing.join(known, F.col("vendornumber") == F.col("__known"), "left")
               .join(near, _stripped(F.col("vendornumber")) == F.col("__near"), "left"))

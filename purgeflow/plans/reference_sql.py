@@ -322,7 +322,7 @@ SELECT line_no, vendornumber,
   CASE WHEN vendornumber IS NULL THEN 'null'
        WHEN EXISTS (SELECT 1 FROM client_vendor c WHERE c.vendornumber = r.vendornumber) THEN 'ineligible'
        WHEN EXISTS (SELECT 1 FROM elig e
-                    WHERE regexp_replace(regexp_replace(e.vendornumber, '^\s+|\s+$', '', 'g'), '^0+', '')
+                    WHERE regexp_replace(e.vendornumber, '^0+', '')
                         = regexp_replace(regexp_replace(r.vendornumber, '^\s+|\s+$', '', 'g'), '^0+', ''))
          THEN 'near_match'
        ELSE 'unknown' END AS reason

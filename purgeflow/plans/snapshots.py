@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,26 +17,31 @@ from purgeflow.sources.snapshot import refuse_overlap
 from purgeflow.sources.tables import join_path
 
 
-def row_fingerprint(df: DataFrame) -> DataFrame:
-    """One 96-bit fingerprint per row over all columns (NULL-aware), as (__h1, __h2).
-
-    Comparing fingerprints instead of whole rows keeps wide values (50 KB blobs,
-    long texts) out of the shuffle.
-    """
-    cols = [F.col(c) for c in df.columns]
-    return df.select(F.xxhash64(*cols).alias("__h1"), F.hash(*cols).alias("__h2"))
+def _comparable(field: T.StructField) -> Column:
+    """A column to group rows by. Long text and binary stand as their SHA-256, which keeps NULL apart."""
+    col = F.col(field.name)
+    if isinstance(field.dataType, T.BinaryType):
+        return F.sha2(col, 256).alias(field.name)
+    if isinstance(field.dataType, T.StringType):
+        return F.when(F.length(col) > 200, F.sha2(col, 256)).otherwise(col).alias(field.name)
+    return col
 
 
 def bag_difference(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row: n_input, n_output, n_removed (input rows without output counterpart), n_added."""
-    a = row_fingerprint(before).groupBy("__h1", "__h2").agg(F.count(F.lit(1)).alias("__a"))
-    b = row_fingerprint(after).groupBy("__h1", "__h2").agg(F.count(F.lit(1)).alias("__b"))
-    both = a.join(b, ["__h1", "__h2"], "full").select(
-        F.coalesce(F.col("__a"), F.lit(0)).alias("a"), F.coalesce(F.col("__b"), F.lit(0)).alias("b"))
+    """One row: n_input, n_output, n_removed (input rows without output counterpart), n_added.
+
+    Both sides are grouped by their columns themselves, where NULL equals NULL and nothing else.
+    """
+    def side(df: DataFrame, a: int, b: int) -> DataFrame:
+        return df.select(*(_comparable(f) for f in df.schema), F.lit(a).alias("__a"), F.lit(b).alias("__b"))
+
+    both = side(before, 1, 0).unionByName(side(after, 0, 1)).groupBy(*before.columns) \
+        .agg(F.sum("__a").alias("__a"), F.sum("__b").alias("__b"))
+    a, b = F.col("__a"), F.col("__b")
     return both.agg(
-        F.sum("a").cast("bigint").alias("n_input"), F.sum("b").cast("bigint").alias("n_output"),
-        F.sum(F.greatest(F.col("a") - F.col("b"), F.lit(0))).cast("bigint").alias("n_removed"),
-        F.sum(F.greatest(F.col("b") - F.col("a"), F.lit(0))).cast("bigint").alias("n_added"))
+        F.sum(a).cast("bigint").alias("n_input"), F.sum(b).cast("bigint").alias("n_output"),
+        F.sum(F.greatest(a - b, F.lit(0))).cast("bigint").alias("n_removed"),
+        F.sum(F.greatest(b - a, F.lit(0))).cast("bigint").alias("n_added"))
 
 
 def snapshot_diff(spark: SparkSession, inputs: Mapping[str, str], outputs: Mapping[str, str]) -> DataFrame:
@@ -67,9 +73,9 @@ def tenant_partitioned_survivors(spark: SparkSession, tables_dir: str) -> DataFr
         kept = survivors(p.tables[t], t, p.scope)
         path = join_path(run, t)
         refuse_overlap(path, p.tables[t].inputFiles())
-        # Cluster by tenant first so each tenant's rows land in few files.
-        kept.repartition("client_id").write.mode("errorifexists").partitionBy("client_id").parquet(path)
-        back = spark.read.parquet(path)
+        # Cluster by tenant so that its rows land in few files; a large tenant may be split.
+        kept.hint("rebalance", "client_id").write.mode("errorifexists").partitionBy("client_id").parquet(path)
+        back = spark.read.schema(kept.schema).parquet(path)
         parts.append(back.groupBy("client_id").agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(t).alias("tbl"), F.col("client_id").cast("bigint"),
                              F.col("rows").cast("bigint")))
@@ -80,6 +86,11 @@ FILE_LIST_SCHEMA = T.StructType([T.StructField("tbl", T.StringType()), T.StructF
                                  T.StructField("rewritten", T.BooleanType())])
 
 
+def _location(file: str) -> str:
+    """A data file's path in one form, however the scheme is written."""
+    return unquote(urlsplit(file).path)
+
+
 def rewrite_affected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purge by rewriting only the data files that hold removed rows (copy-on-write).
 
@@ -93,24 +104,16 @@ def rewrite_affected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "affected-files")
     entries = []
     for t in SNAPSHOT_TABLES:
-        df = p.tables[t].select("*", F.col("_metadata.file_path").alias("__file"))
-        ann = annotate_steps(df, t, p.scope, PURGE_STEPS)
-        affected = ann.where(F.col(STEP_COL).isNotNull()).select("__file").distinct()
-        all_files = ann.select("__file").distinct()
-        hit = affected.withColumn("__hit", F.lit(True))
-        files = all_files.join(hit, "__file", "left").select(
-            "__file", F.coalesce(F.col("__hit"), F.lit(False)).alias("__hit")).collect()
-        touched = [r["__file"] for r in files if r["__hit"]]
-        untouched = [r["__file"] for r in files if not r["__hit"]]
-        entries += [(t, f, False) for f in untouched]
+        table = p.tables[t]
+        ann = annotate_steps(table.select("*", F.col("_metadata.file_path").alias("__file")), t, p.scope, PURGE_STEPS)
+        hit = {_location(r["__file"]) for r in ann.where(F.col(STEP_COL).isNotNull()).select("__file").distinct().collect()}
+        files = table.inputFiles()   # also those without rows
+        touched = [f for f in files if _location(f) in hit]
+        entries += [(t, f, False) for f in files if _location(f) not in hit]
         if touched:
             dest = join_path(run, "data", t)
-            refuse_overlap(dest, p.tables[t].inputFiles())
-            # Only the affected files are read again: the file list joins on the hidden path column.
-            (ann.join(affected.withColumnRenamed("__file", "__hit_file"),
-                      F.col("__file") == F.col("__hit_file"), "left_semi")
-             .where(F.col(STEP_COL).isNull())
-             .drop("__file", STEP_COL).write.mode("errorifexists").parquet(dest))
+            refuse_overlap(dest, files)
+            survivors(spark.read.schema(table.schema).parquet(*touched), t, p.scope).write.mode("errorifexists").parquet(dest)
             entries += [(t, f, True) for f in spark.read.parquet(dest).inputFiles()]
     file_list = join_path(run, "file_list")
     spark.createDataFrame(entries, FILE_LIST_SCHEMA).coalesce(1).write.mode("errorifexists").json(file_list)

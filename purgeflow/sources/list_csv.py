@@ -35,11 +35,11 @@ def csv_key_load(spark: SparkSession, path: str, columns: Sequence[str] = ("vend
 def csv_key_write(df: DataFrame, path: str, order_by: str | None = None) -> None:
     """Write a list in the format ``csv_key_load`` reads: header, every value quoted.
 
-    Used to hand a list to another run. A single file keeps the order; lists are
-    small next to the tables they drive.
+    Used to hand a list to another run. Each partition writes its own file, so a long
+    list is written in parallel; ``path`` is a folder that ``csv_key_load`` reads as one list.
     """
     out = df.orderBy(order_by) if order_by else df
-    (out.coalesce(1).write.mode("errorifexists")
+    (out.write.mode("errorifexists")
         .option("header", True).option("quoteAll", True).option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path))

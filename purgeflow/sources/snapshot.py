@@ -9,9 +9,9 @@ an input, and never delete anything.
 from __future__ import annotations
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterable, Sequence
+from urllib.parse import urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,18 +21,20 @@ class OverlappingDestinationError(ValueError):
     """The destination lies inside an input, or contains one."""
 
 
-def _normalise(path: str) -> str:
-    m = re.match(r"^([a-zA-Z][a-zA-Z0-9+.-]*):(.*)$", path)
-    scheme, rest = (m.group(1).lower(), m.group(2)) if m else ("file", path)
-    if scheme == "file":
-        rest = "/" + rest.lstrip("/")
-        return "file:" + posixpath.normpath(rest)
-    return f"{scheme}:{posixpath.normpath(rest)}"
+def _parts(path: str) -> tuple[str, str, str]:
+    """Scheme, host and normal path; scheme and host are empty where the path leaves them to the session."""
+    url = urlsplit(path)
+    return url.scheme.lower(), url.netloc.lower(), posixpath.normpath("/" + url.path.lstrip("/")).rstrip("/")
 
 
 def overlaps(a: str, b: str) -> bool:
-    """True when one path equals or contains the other."""
-    na, nb = _normalise(a).rstrip("/"), _normalise(b).rstrip("/")
+    """True when one path equals or contains the other.
+
+    A path without scheme or host may lie in any file system, so only its place counts.
+    """
+    (scheme_a, host_a, na), (scheme_b, host_b, nb) = _parts(a), _parts(b)
+    if scheme_a and scheme_b and (scheme_a != scheme_b or (host_a and host_b and host_a != host_b)):
+        return False
     return na == nb or na.startswith(nb + "/") or nb.startswith(na + "/")
 
 

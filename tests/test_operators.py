@@ -8,8 +8,9 @@ from purgeflow.functions.keys import MalformedKeyError, cast_key
 from purgeflow.operators.deletes import delete_any_path, delete_by_keys, delete_owned
 from purgeflow.operators.keysets import ordered_keyset, semi_join, union_keysets
 from purgeflow.operators.updates import AmbiguousLookupError, detach_set_null, update_from_lookup
+from purgeflow.plans.snapshots import bag_difference
 from purgeflow.sources.list_csv import csv_key_load, csv_key_write
-from purgeflow.sources.snapshot import OverlappingDestinationError, snapshot_write
+from purgeflow.sources.snapshot import OverlappingDestinationError, overlaps, snapshot_write
 
 
 def test_null_in_key_set_removes_nothing_else(spark):
@@ -112,3 +113,27 @@ def test_snapshot_write_refuses_overlap(spark, scratch):
         snapshot_write(df, scratch)
     back = snapshot_write(df.where(F.col("id") > 1), scratch + "/new")
     assert sorted(r[0] for r in back.collect()) == [2, 3, 4]
+
+
+@pytest.mark.parametrize(("a", "b", "same"), [
+    ("/data/current/t.parquet/out", "hdfs://nn:8020/data/current/t.parquet", True),
+    ("hdfs://nn:8020/data/current/t.parquet/out", "/data/current/t.parquet", True),
+    ("hdfs:///data/x", "hdfs://nn:8020/data", True),
+    ("file:/data/x", "file:///data/x/", True),
+    ("hdfs://nn:8020/data/x", "s3a://nn/data/x", False),
+    ("/data/xy", "/data/x", False),
+])
+def test_overlap_of_paths_with_and_without_scheme(a, b, same):
+    assert overlaps(a, b) is same
+
+
+@pytest.mark.parametrize(("before", "after"), [
+    ((1, None, 5, ["x"]), (1, 5, None, ["x"])),
+    ((1, 2, 3, None), (1, 2, 3, [])),
+])
+def test_altered_nulls_are_seen_as_a_difference(spark, before, after):
+    schema = "a int, b int, c int, d array<string>"
+    same = bag_difference(spark.createDataFrame([before], schema), spark.createDataFrame([before], schema)).head()
+    other = bag_difference(spark.createDataFrame([before], schema), spark.createDataFrame([after], schema)).head()
+    assert tuple(same) == (1, 1, 0, 0)
+    assert tuple(other) == (1, 1, 1, 1)
