@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from purgeflow.operators.keysets import semi_join
 from purgeflow.plans.cascade import STEP_COL, annotate_steps, sequential_purge
 from purgeflow.plans.scope import PurgeScope
 from purgeflow.plans.spec import DEFAULT_SPEC, OWNER_STEP, PURGE_STEPS, SNAPSHOT_TABLES, PurgeSpec, Step
@@ -39,6 +40,7 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("rows_removed", T.LongType()),
     T.StructField("rows_after", T.LongType()),
     T.StructField("path", T.StringType()),
+    T.StructField("by_step", T.MapType(T.StringType(), T.LongType())),
 ])
 
 
@@ -49,7 +51,7 @@ class PurgeCountMismatch(RuntimeError):
 def run_vendor_purge(spark: SparkSession, inputs: Mapping[str, str], run_dir: str,
                      list_csv: str | None = None, spec: PurgeSpec = DEFAULT_SPEC,
                      sequential: bool = False, steps: Sequence[Step] = PURGE_STEPS,
-                     tables: Sequence[str] = SNAPSHOT_TABLES,
+                     tables: Sequence[str] = SNAPSHOT_TABLES, repeats: str | None = None,
                      on_table_written: Callable[[str, dict], None] | None = None,
                      max_parallel_tables: int = 8) -> DataFrame:
     """Purge the vendors of a list and write every table to a new snapshot.
@@ -57,6 +59,9 @@ def run_vendor_purge(spark: SparkSession, inputs: Mapping[str, str], run_dir: st
     ``inputs`` maps table names to Parquet paths (``purge_list`` too, unless
     ``list_csv`` names the received list file). Returns the report: one row per
     table with rows_before, rows_removed and rows_after (and the written path).
+    ``repeats`` names the folder of an earlier run of the same list: each number
+    then stands for the vendor it stood for there, even if that vendor is gone,
+    so repeating a purge on its own snapshot erases nobody else.
     ``on_table_written`` is called after each table is durably written (from
     the thread that wrote it; tables are written concurrently, at most
     ``max_parallel_tables`` at a time).
@@ -74,7 +79,17 @@ def run_vendor_purge(spark: SparkSession, inputs: Mapping[str, str], run_dir: st
         purge_list = csv_key_load(spark, list_csv, ["vendornumber"])
     else:
         purge_list = spark.read.parquet(inputs[LIST_TABLE])
-    worklist = build_worklist(purge_list, data, spec)
+    lookups = dict(data)
+    if repeats:
+        earlier = spark.read.parquet(join_path(repeats, "worklist", "*")).select(F.col("covid").alias("k"))
+        lookups["client_vendor"] = semi_join(data["client_vendor"], "id", earlier.where(F.col("k").isNotNull()))
+    worklist = build_worklist(purge_list, lookups, spec)
+    # The resolved list is written once; a restart follows it even if the list file has changed since.
+    resolved = join_path(run_dir, "worklist")
+    if is_committed(spark, join_path(resolved, "*")):
+        worklist = spark.read.schema(worklist.schema).parquet(join_path(resolved, "*"))
+    else:
+        worklist = write_and_read(worklist, join_path(resolved, attempt))
     scope = PurgeScope(data, worklist, join_path(run_dir, "scope", attempt)).freeze_all()
 
     purged = sequential_purge(data, scope, steps, tables) if sequential else None
@@ -116,22 +131,24 @@ def _write_table(spark: SparkSession, table: str, df: DataFrame, purged: DataFra
         # the write, keep the unmarked rows.
         obs = Observation(f"purge_{table}_{path[-12:]}")
         annotated = annotate_steps(df, table, scope, steps)
-        kept = (annotated.observe(obs, F.count(F.lit(1)).alias("seen"), F.count(F.col(STEP_COL)).alias("removed"))
+        own = sorted({s.number for s in steps if s.table == table})
+        per_step = [F.count_if(F.col(STEP_COL) == n).alias(f"step_{n}") for n in own]
+        kept = (annotated.observe(obs, F.count(F.lit(1)).alias("seen"), F.count(F.col(STEP_COL)).alias("removed"), *per_step)
                 .where(F.col(STEP_COL).isNull()).drop(STEP_COL))
         written = write_and_read(kept, path)
         seen, removed = int(obs.get["seen"]), int(obs.get["removed"])
-        rows_before = seen
+        rows_before, by_step = seen, {str(n): int(obs.get[f"step_{n}"]) for n in own}
     else:
         written = write_and_read(purged, path)
         rows_before = df.count()
-        seen, removed = rows_before, None
+        seen, removed, by_step = rows_before, None, {}
     rows_after = written.count()
     if removed is None:
         removed = rows_before - rows_after
     if seen != rows_before or rows_before != removed + rows_after:
         raise PurgeCountMismatch(f"{table}: before={rows_before} seen={seen} removed={removed} after={rows_after}")
     return {"tbl": table, "rows_before": rows_before, "rows_removed": removed,
-            "rows_after": rows_after, "path": path}
+            "rows_after": rows_after, "path": path, "by_step": by_step}
 
 
 def _progress_dir(run_dir: str, table: str) -> str:
@@ -160,6 +177,15 @@ def read_report(spark: SparkSession, run_dir: str) -> DataFrame:
     return rep.dropDuplicates(["tbl"]).select("tbl", "rows_before", "rows_removed", "rows_after")
 
 
+def written_step_counts(spark: SparkSession, run_dir: str, dry_run: DataFrame) -> DataFrame:
+    """(step, tbl, n_written, n_dry_run, ok): rows each step left out of the snapshot, beside a dry run's counts."""
+    rep = spark.read.schema(REPORT_SCHEMA).json(join_path(run_dir, "complete", "*")).dropDuplicates(["tbl"])
+    written = rep.select(F.explode("by_step").alias("step", "n_written")).withColumn("step", F.col("step").cast("int"))
+    n = F.coalesce("n_written", F.lit(0)).cast("bigint")
+    return dry_run.join(written, "step", "left").select(
+        F.col("step").cast("int"), "tbl", n.alias("n_written"), F.col("n").cast("bigint").alias("n_dry_run"), (n == F.col("n")).alias("ok"))
+
+
 def snapshot_paths(spark: SparkSession, run_dir: str) -> dict[str, str]:
     """Table name -> path of each table in a completed run's snapshot."""
     rep = spark.read.schema(REPORT_SCHEMA).json(join_path(run_dir, "complete", "*"))
