@@ -2,8 +2,8 @@
 
 A space before a non-space character always starts a new word for the byte-level
 and the word-level tokenizers, so a text's ids are those of its pieces in a row.
-Pieces repeat far more often than texts, so each worker keeps the ids of those it
-has met, and asks the tokenizer only for new ones.
+Pieces repeat far more often than texts: Arrow numbers the distinct ones of a batch,
+each worker keeps the ids of those it has met, and only new ones go to the tokenizer.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ import re
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Pieces a worker remembers (about 200 bytes each). Beyond it, it keeps those of the texts at hand.
 MAX_PIECES = 1_000_000
@@ -26,57 +28,96 @@ _MARKS = ".,;:!?*$%&#|"
 class PieceEncoder:
     """Encode texts piece by piece; ``encode_new`` gives the ids of pieces not met before.
 
-    Ids are little-endian unsigned 32-bit integers in a bytes object. A piece is
-    known by its text without the leading space; the first piece of a text, which
-    has none, by a one-element tuple.
+    Ids are little-endian unsigned 32-bit integers. A piece after a space is known by
+    its text without that space, so it never begins with one; a piece that no space
+    comes before, such as a text's first, is known by its text behind a space.
     """
 
     def __init__(self, encode_new: Callable[[list[str]], list[bytes]], fold_ascii: bool = False):
         self.encode_new = encode_new
         self.fold_ascii = fold_ascii
-        self.known: dict = {}
-
-    def _pieces(self, text: str) -> list:
-        if self.fold_ascii and text.isascii():
-            text = text.lower()
-        out = _WORD_START.split(text) if _RUN_OF_SPACES.search(text) else text.split(" ")
-        out[0] = (out[0],)
-        return out
-
-    def _learn(self, new: set) -> None:
-        """Take closing marks off words first, so that a word is encoded once with and without them."""
-        cut, plain = [], set()
-        for piece in new:
-            word = piece if type(piece) is str else piece[0]
-            stem = word.rstrip(_MARKS)
-            if stem and stem is not word and len(stem) < len(word) and stem[-1].isalpha():
-                stem_key = stem if type(piece) is str else (stem,)
-                tail_key = (word[len(stem):],)
-                cut.append((piece, stem_key, tail_key))
-                plain.update(k for k in (stem_key, tail_key) if k not in self.known)
+        self.known: dict[str, bytes] = {}
+
+    def _parts(self, piece: str) -> list[str]:
+        """Cut a piece at line ends and before closing marks, so that a word is encoded once with and without them."""
+        lead, word = (" ", piece[1:]) if piece[:1] == " " else ("", piece)
+        lines = word.split("\n")
+        if len(lines) > 1 and (word.split() != lines or "\u180e" in word):
+            return [piece]
+        out = []
+        for line in lines:
+            if out:
+                out.append(" \n")
+                lead = " "
+            if self.fold_ascii and line.isascii() and "<" not in line:
+                line = line.lower()
+            stem = line.rstrip(_MARKS)
+            if stem and len(stem) < len(line) and stem[-1].isalpha():
+                out += [lead + stem, " " + line[len(stem):]]
             else:
-                plain.add(piece)
-        keys = list(plain)
-        ids = self.encode_new([" " + k if type(k) is str else k[0] for k in keys])
-        self.known.update(zip(keys, ids))
-        for piece, stem_key, tail_key in cut:
-            self.known[piece] = self.known[stem_key] + self.known[tail_key]
+                out.append(lead + line)
+        return out
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        split = [self._pieces(t) for t in texts]
-        seen = set().union(*split)
-        new = seen.difference(self.known)
+    def _learn(self, new: list[str]) -> None:
+        parts = [self._parts(piece) for piece in new]
+        plain = [p for p in dict.fromkeys(p for own in parts for p in own) if p not in self.known]
+        self.known.update(zip(plain, self.encode_new([p[1:] if p[:1] == " " else " " + p for p in plain])))
+        for piece, own in zip(new, parts):
+            if len(own) > 1 or own[0] != piece:
+                self.known[piece] = b"".join([self.known[p] for p in own])
+
+    def encode_flat(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        if not texts:
+            return np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        spaced = [i for i, t in enumerate(texts) if _RUN_OF_SPACES.search(t)]
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        if spaced:
+            order = np.arange(len(texts))
+            order[spaced] = len(texts) + np.arange(len(spaced))
+            split = pa.concat_arrays([split, pa.array([_WORD_START.split(texts[i]) for i in spaced], split.type)]).take(pa.array(order))
+        pieces, at = split.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        inner = np.ones(len(pieces), bool)
+        inner[at[:-1]] = False
+        coded = pieces.filter(pa.array(inner)).dictionary_encode()
+        keys = coded.dictionary.to_pylist()
+        which = np.empty(len(pieces), np.int64)
+        which[inner] = coded.indices.to_numpy()
+        which[at[:-1]] = len(keys) + np.arange(len(texts))
+        keys += [" " + first for first in pieces.take(pa.array(at[:-1])).to_pylist()]
+
+        new = [k for k in dict.fromkeys(keys) if k not in self.known]
         if new:
             if len(self.known) + len(new) > MAX_PIECES:
-                self.known = {p: self.known[p] for p in seen if p in self.known}
+                self.known = {k: self.known[k] for k in keys if k in self.known}
             self._learn(new)
-        get = self.known.__getitem__
-        return [b"".join(map(get, pieces)) for pieces in split]
+        ids = [self.known[k] for k in keys]
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        start = np.cumsum(size) - size
+        size, start = size[which], start[which]
+        ends = np.cumsum(size)
+        flat = np.frombuffer(b"".join(ids), "<u4")[np.repeat(start - ends + size, size) + np.arange(ends[-1])]
+        return flat, np.diff(np.concatenate([[0], ends])[at])
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        ids, lengths = self.encode_flat(texts)
+        data, ends = ids.tobytes(), 4 * np.cumsum(lengths)
+        return [data[a:b] for a, b in zip((ends - 4 * lengths).tolist(), ends.tolist())]
+
+
+def _cut(data: np.ndarray, ends: np.ndarray, skip: int) -> list[bytes]:
+    """The runs of ids that stop before ``ends``, each followed by ``skip`` ids that belong to none."""
+    raw, starts = data.tobytes(), [0, *(4 * (ends[:-1] + skip)).tolist()]
+    return [raw[a:b] for a, b in zip(starts, (4 * ends).tolist())]
 
 
 def _library_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
-    """New pieces by the tokenizers library, many to a call, kept apart by a special token."""
+    """New pieces by the tokenizers library, many to a call.
+
+    Plain words are told apart by the ends of words in their ids or, in a vocabulary
+    without these, by the line ends put between them; all other pieces by a special token.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
@@ -84,23 +125,42 @@ def _library_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     mark = next(t for t in tokenizer.get_added_tokens_decoder().values() if t.special and not (t.lstrip or t.rstrip))
+    suffix = tokenizer.model.end_of_word_suffix
+    closes = np.zeros(tokenizer.get_vocab_size(), bool)
+    for token, i in tokenizer.get_vocab().items():
+        closes[i] = token.endswith(suffix) if suffix else token == "\u010a"   # a line end in byte-level spelling
+
+    def joined(pieces: list[str], where: list[int], by: str, cut: Callable[[np.ndarray], list[bytes]], out: list) -> list[int]:
+        """Encode pieces in groups; returns those of groups that did not come apart into as many."""
+        groups, failed = [where[i:i + 400] for i in range(0, len(where), 400)], []
+        texts = [by.join([pieces[i] for i in g]) for g in groups]
+        for g, e in zip(groups, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            found = cut(np.array(e.ids, "<u4"))
+            if len(found) != len(g):
+                failed += g
+                continue
+            for i, ids in zip(g, found):
+                out[i] = ids
+        return failed
+
+    def at_words(ids: np.ndarray) -> list[bytes]:
+        ends = np.flatnonzero(closes[ids])
+        return _cut(ids, ends + 1, 0) if suffix else _cut(ids, np.append(ends, len(ids)), 1)
+
+    def at_marks(ids: np.ndarray) -> list[bytes]:
+        return _cut(ids, np.append(np.flatnonzero(ids == mark_id), len(ids)), 1)
+
     mark_id = tokenizer.token_to_id(mark.content)
 
     def encode(pieces: list[str]) -> list[bytes]:
         out: list = [None] * len(pieces)
-        alone = [i for i, p in enumerate(pieces) if "<" in p]
+        words, alone, rest = [], [], []
+        for i, p in enumerate(pieces):
+            (words if p.isalpha() or p[1:].isalpha() and p[0] == " " else alone if "<" in p else rest).append(i)
+        rest += joined(pieces, words, " " if suffix else "\n", at_words, out)
+        alone += joined(pieces, rest, mark.content, at_marks, out)
         for i, e in zip(alone, tokenizer.encode_batch([pieces[i] for i in alone], add_special_tokens=False)):
             out[i] = np.array(e.ids, "<u4").tobytes()
-        rest = [i for i, p in enumerate(pieces) if "<" not in p]
-        groups = [rest[i:i + 400] for i in range(0, len(rest), 400)]
-        joined = [mark.content.join([pieces[i] for i in g]) for g in groups]
-        for g, e in zip(groups, tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
-            ids = np.array(e.ids, "<u4")
-            data, ends = ids.tobytes(), [*(np.flatnonzero(ids == mark_id) * 4).tolist(), 4 * len(ids)]
-            start = 0
-            for i, end in zip(g, ends):
-                out[i] = data[start:end]
-                start = end + 4
         return out
 
     return encode
