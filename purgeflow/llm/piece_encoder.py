@@ -44,6 +44,8 @@ class PieceEncoder:
         lines = word.split("\n")
         if len(lines) > 1 and (word.split() != lines or "\u180e" in word):
             return [piece]
+        if len(lines) == 1 and word.isalpha():
+            return [lead + word.lower() if self.fold_ascii and word.isascii() else piece]
         out = []
         for line in lines:
             if out:
@@ -59,12 +61,13 @@ class PieceEncoder:
         return out
 
     def _learn(self, new: list[str]) -> None:
-        parts = [self._parts(piece) for piece in new]
-        plain = [p for p in dict.fromkeys(p for own in parts for p in own) if p not in self.known]
+        # Most new pieces are plain words, which stay whole.
+        whole = {p for p in new if p.isalpha() and not (self.fold_ascii and p.isascii())}
+        cut = {p: self._parts(p) for p in new if p not in whole}
+        whole.update(p for own in cut.values() for p in own if p not in self.known)
+        plain = list(whole)
         self.known.update(zip(plain, self.encode_new([p[1:] if p[:1] == " " else " " + p for p in plain])))
-        for piece, own in zip(new, parts):
-            if len(own) > 1 or own[0] != piece:
-                self.known[piece] = b"".join([self.known[p] for p in own])
+        self.known.update((p, b"".join([self.known[x] for x in own])) for p, own in cut.items() if p not in whole)
 
     def encode_flat(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
