@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from purgeflow.functions.keys import is_malformed_bigint_text, parse_bigint_text
 from purgeflow.operators.keysets import KeySet, anti_join, semi_join
-from purgeflow.plans.cascade import cascade_purge
+from purgeflow.plans.cascade import cascade_purge, steps_of
 from purgeflow.plans.context import open_purge
-from purgeflow.plans.spec import DEFAULT_SPEC, ROW_ID
+from purgeflow.plans.spec import DEFAULT_SPEC, PURGE_STEPS, ROW_ID
+from purgeflow.plans.scope import PurgeScope
 from purgeflow.plans.worklist import eligible_vendor_predicate
 from purgeflow.session import new_run_dir
 from purgeflow.sources.snapshot import snapshot_write
@@ -71,17 +72,43 @@ def reference_values(df: DataFrame, ref: Reference) -> DataFrame:
     return vals.where(F.col("ref_id").isNotNull())
 
 
+def _missing(rows: DataFrame, ref: Reference, targets: DataFrame) -> DataFrame:
+    """The values of a reference in ``rows`` that are not among ``targets``."""
+    return anti_join(reference_values(rows, ref), "ref_id", targets, "k").select(
+        F.lit(ref.table).alias("tbl"), "row_id", F.lit(ref.column).alias("ref_col"), "ref_id")
+
+
+def _target_ids(tables: Mapping[str, DataFrame], ref: Reference) -> DataFrame:
+    return tables[ref.target].select(F.col(ref.target_col).cast("bigint").alias("k"))
+
+
 def find_orphans(tables: Mapping[str, DataFrame], references: Sequence[Reference] = REFERENCES) -> DataFrame:
     """(tbl, row_id, ref_col, ref_id): references whose target row does not exist in ``tables``."""
+    return _stacked([_missing(tables[ref.table], ref, _target_ids(tables, ref)) for ref in references
+                     if ref.table in tables and ref.target in tables])
+
+
+def orphans_after_purge(tables: Mapping[str, DataFrame], scope: PurgeScope) -> DataFrame:
+    """``find_orphans`` on the tables as they stand after the purge.
+
+    Where the purge removes rows by the very reference that is checked, and its targets by
+    the same keys, a kept row is broken exactly when its value is neither a purged key nor
+    in the input. One join with both together finds that, and it can be split for a hot key.
+    """
+    kept = cascade_purge(tables, scope)
     parts = []
-    for ref in references:
-        if ref.table not in tables or ref.target not in tables:
-            continue
-        vals = reference_values(tables[ref.table], ref)
-        targets = tables[ref.target].select(F.col(ref.target_col).cast("bigint").alias("k"))
-        missing = anti_join(vals, "ref_id", targets, "k")
-        parts.append(missing.select(F.lit(ref.table).alias("tbl"), "row_id",
-                                    F.lit(ref.column).alias("ref_col"), "ref_id"))
+    for ref in REFERENCES:
+        own = {(s.column, s.keyset) for s in steps_of(PURGE_STEPS, ref.table)}
+        target = {(s.column, s.keyset) for s in steps_of(PURGE_STEPS, ref.target)}
+        keys = {k for _, k in own | target}
+        if own == {(ref.column, *keys)} and target == {(ref.target_col, *keys)}:
+            parts.append(_missing(tables[ref.table], ref, _target_ids(tables, ref).union(scope.frame(*keys))))
+        else:
+            parts.append(_missing(kept[ref.table], ref, _target_ids(kept, ref)))
+    return _stacked(parts)
+
+
+def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -132,7 +159,7 @@ def purge_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """References of rows that survive the purge whose target no longer exists."""
     from purgeflow.plans.cascade_jobs import frozen_purge
     p = frozen_purge(spark, tables_dir, "orphans")
-    return find_orphans(cascade_purge(p.tables, p.scope))
+    return orphans_after_purge(p.tables, p.scope)
 
 
 def input_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,8 +172,9 @@ def shared_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     from purgeflow.plans.cascade_jobs import frozen_purge
     p = frozen_purge(spark, tables_dir, "shared-guard")
     s = p.scope
-    kept = cascade_purge(p.tables, s, names=["client_vendor", "monitor_subject", "monitor_record",
-                                             "service_request", "file_entity"])
+    # Rows that are purged by the reference itself (records and requests by service, subjects by group)
+    # can't be kept and still hold a purged key, so only vendors and files are searched.
+    kept = cascade_purge(p.tables, s, names=["client_vendor", "file_entity"])
     addresses = s.frame("mailing").union(s.frame("designated")).distinct()
     candidates = {"addresses": addresses, "groups": s.keyset("groups"), "services": s.keyset("services"),
                   "blobs": s.keyset("blobs")}
@@ -154,10 +182,7 @@ def shared_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("addresses", kept["client_vendor"], "mailingaddress_id", "plain"),
         ("addresses", kept["client_vendor"], "designatedaddress_id", "plain"),
         ("groups", kept["client_vendor"], "vendorgroup_id", "plain"),
-        ("groups", kept["monitor_subject"], "vendorgroup_id", "plain"),
         ("services", kept["client_vendor"], "monitorservice_id", "plain"),
-        ("services", kept["monitor_record"], "monitorservice_id", "plain"),
-        ("services", kept["service_request"], "monitorservice_id", "plain"),
         ("blobs", kept["file_entity"], "streamid", "text"),
     ])
 
@@ -179,6 +204,37 @@ def tenant_isolation(spark: SparkSession, tables_dir: str) -> DataFrame:
                        (F.col("outside") == 0).alias("ok"))
 
 
+OWNER_SHARING_SQL = """
+WITH listed AS (SELECT k FROM keysets WHERE keyset = 'groups'),
+     uses AS (SELECT vendorownercollection_id AS c, client_id FROM vendor_group
+              WHERE id IS NULL OR id NOT IN (SELECT k FROM listed))
+SELECT o.id AS owner_id, count(u.c) AS kept_groups,
+       count(DISTINCT u.client_id) FILTER (u.client_id <> 1509) AS other_tenants, count(u.c) = 0 AS removable
+FROM vendor_owner o LEFT JOIN uses u ON u.c = o.vendorownercollection_id
+WHERE o.id IN (SELECT k FROM keysets WHERE keyset = 'owners')
+GROUP BY o.id
+"""
+
+
+def owner_sharing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per owner that the opt-in purge would remove: kept groups and other tenants that still use it.
+
+    Columns: owner_id, kept_groups, other_tenants, removable (no kept group uses it).
+    """
+    p = open_purge(spark, tables_dir, ["vendor_group", "vendor_owner"])
+    owners = semi_join(p.tables["vendor_owner"], "id", p.scope.keyset("owners")).select(
+        F.col("id").alias("owner_id"), F.col("vendorownercollection_id").alias("collection"))
+    kept = anti_join(p.tables["vendor_group"], "id", p.scope.keyset("groups"))
+    kept = semi_join(kept, "vendorownercollection_id", owners.select("collection"))
+    uses = kept.groupBy(F.col("vendorownercollection_id").alias("collection")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct(F.when(F.col("client_id") != DEFAULT_SPEC.tenant, F.col("client_id"))).alias("tenants"))
+    n = F.coalesce("n", F.lit(0)).cast("bigint")
+    return owners.join(uses, "collection", "left").select(
+        "owner_id", n.alias("kept_groups"), F.coalesce("tenants", F.lit(0)).cast("bigint").alias("other_tenants"),
+        (n == 0).alias("removable"))
+
+
 def detached_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Services of listed vendors kept because their group was not flagged, with records left."""
     p = open_purge(spark, tables_dir, ["vendor_group", "vendor_owner", "monitor_subject", "monitor_service",

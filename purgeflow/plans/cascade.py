@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from purgeflow.operators.keysets import anti_join
 from purgeflow.operators.updates import mark_matches
 from purgeflow.plans.scope import PurgeScope
-from purgeflow.plans.spec import PURGE_STEPS, ROW_ID, SNAPSHOT_TABLES, Step
+from purgeflow.plans.spec import PURGE_STEPS, ROW_ID, SNAPSHOT_TABLES, STORED_KEYSETS, Step
 
 STEP_COL = "__purge_step"
 
@@ -94,6 +94,35 @@ def sequential_purge(tables: Mapping[str, DataFrame], scope: PurgeScope,
     return {t: current[t] for t in names}
 
 
+def order_differences(tables: Mapping[str, DataFrame], scope: PurgeScope,
+                      steps: Sequence[Step] = PURGE_STEPS) -> DataFrame:
+    """(tbl, row_id, kept_by): rows that script order and snapshot evaluation treat differently.
+
+    The orders can differ only where a step looks its keys up again, so only tables with
+    such a step are read. Each row is marked with what either order removes; survivors of
+    both are dropped where they are read.
+    """
+    current, later = dict(tables), {}
+    for s in sorted(steps, key=lambda s: s.number):
+        later[s] = scope.rebased(current).keyset(s.keyset)
+        current[s.table] = anti_join(current[s.table], s.column, later[s])
+    parts = []
+    for t in sorted({s.table for s in steps if s.keyset not in STORED_KEYSETS}):
+        mine = steps_of(steps, t)
+        paths = [(s.column, scope.keyset(s.keyset), f"__snapshot{s.number}") for s in mine]
+        paths += [(s.column, later[s], f"__script{s.number}") for s in mine]
+        marked = mark_matches(tables[t], paths)
+        by_snapshot, by_script = (F.coalesce(*[F.col(f"{order}{s.number}") for s in mine], F.lit(False))
+                                  for order in ("__snapshot", "__script"))
+        parts.append(marked.where(by_snapshot != by_script).select(
+            F.lit(t).alias("tbl"), F.col(ROW_ID[t]).cast("bigint").alias("row_id"),
+            F.when(by_snapshot, F.lit("sequential")).otherwise(F.lit("snapshot")).alias("kept_by")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()
+
+
 def row_ids(tables: Mapping[str, DataFrame], names: Iterable[str] = SNAPSHOT_TABLES) -> DataFrame:
     """Stack tables as (tbl, row_id), row_id being each table's identity column."""
     parts = [tables[t].select(F.lit(t).alias("tbl"), F.col(ROW_ID[t]).cast("bigint").alias("row_id"))

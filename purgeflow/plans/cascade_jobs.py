@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purgeflow.plans.cascade import cascade_purge, removed_rows, row_ids, sequential_purge, step_counts
+from purgeflow.plans.cascade import cascade_purge, order_differences, row_ids, step_counts
 from purgeflow.plans.context import open_purge
-from purgeflow.plans.run import owner_purge_steps, run_vendor_purge
-from purgeflow.plans.spec import PURGE_STEPS, SNAPSHOT_TABLES
+from purgeflow.plans.run import owner_purge_steps, read_erasure_log, run_vendor_purge
 from purgeflow.session import new_run_dir
-from purgeflow.sources.snapshot import write_and_read
 from purgeflow.sources.tables import PURGE_TABLES, folder_paths, join_path
 
 
@@ -28,8 +26,8 @@ def purge_survivor_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def purge_dry_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(step, tbl, n): rows each delete step would remove; nothing is written but the key sets."""
-    p = frozen_purge(spark, tables_dir, "dry-run")
+    """(step, tbl, n): rows each delete step would remove. Nothing is written."""
+    p = open_purge(spark, tables_dir, PURGE_TABLES)
     return step_counts(p.tables, p.scope)
 
 
@@ -50,12 +48,10 @@ def expected_zero_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def purge_erasure_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(tbl, row_id, step) of every removed row, written beside the purge's snapshot."""
+    """(tbl, row_id, step) of every removed row, written by the purge beside its snapshot."""
     run = new_run_dir(spark, "erasure-log")
-    p = open_purge(spark, tables_dir, PURGE_TABLES, store=join_path(run, "scope"))
-    p.scope.freeze_all()
-    path = join_path(run, "removed_rows")
-    return write_and_read(removed_rows(p.tables, p.scope), path)
+    run_vendor_purge(spark, folder_paths(tables_dir), run, log_rows=True)
+    return read_erasure_log(spark, run)
 
 
 def sequential_purge_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,8 +69,4 @@ def owner_purge_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sequential_vs_snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(tbl, row_id, kept_by): rows kept by one evaluation order and removed by the other."""
     p = frozen_purge(spark, tables_dir, "order-diff")
-    snap = row_ids(cascade_purge(p.tables, p.scope)).groupBy("tbl", "row_id").agg(F.count(F.lit(1)).alias("a"))
-    seq = row_ids(sequential_purge(p.tables, p.scope)).groupBy("tbl", "row_id").agg(F.count(F.lit(1)).alias("b"))
-    both = snap.join(seq, ["tbl", "row_id"], "full")
-    return both.where(F.col("a").isNull() | F.col("b").isNull()).select(
-        "tbl", "row_id", F.when(F.col("a").isNull(), F.lit("sequential")).otherwise(F.lit("snapshot")).alias("kept_by"))
+    return order_differences(p.tables, p.scope)

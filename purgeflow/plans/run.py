@@ -5,9 +5,11 @@ Layout of a run folder (every piece written once, nothing ever deleted)::
     scope/<attempt>/...            worklist and key sets, frozen before any write
     snapshot/<table>/<attempt>/    the table as it stands after the purge
     progress/<table>/<attempt>/    one JSON row once that table is written
+    removed_rows/<attempt>/        on request, the erasure log: table, id and step of each removed row
     complete/<attempt>/            the report, written last: the completion mark
 
 A run that stops part-way is started again with the same inputs and folder:
+the key sets it froze are used again, so all tables follow the same ones;
 tables with a progress record are kept, the others are written afresh under a
 new attempt (unfinished attempts are never read), and the report is written
 last. Starting a completed run again returns its report and writes nothing.
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from purgeflow.operators.keysets import semi_join
-from purgeflow.plans.cascade import STEP_COL, annotate_steps, sequential_purge
+from purgeflow.plans.cascade import STEP_COL, annotate_steps, removed_rows, sequential_purge
 from purgeflow.plans.scope import PurgeScope
 from purgeflow.plans.spec import DEFAULT_SPEC, OWNER_STEP, PURGE_STEPS, SNAPSHOT_TABLES, PurgeSpec, Step
 from purgeflow.plans.worklist import build_worklist
@@ -44,6 +46,10 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
+# What a run writes besides tables; also the names of their progress records.
+KEY_SETS, ERASURE_LOG = "key_sets", "removed_rows"
+
+
 class PurgeCountMismatch(RuntimeError):
     """The written table does not hold input rows minus removed rows."""
 
@@ -51,7 +57,7 @@ class PurgeCountMismatch(RuntimeError):
 def run_vendor_purge(spark: SparkSession, inputs: Mapping[str, str], run_dir: str,
                      list_csv: str | None = None, spec: PurgeSpec = DEFAULT_SPEC,
                      sequential: bool = False, steps: Sequence[Step] = PURGE_STEPS,
-                     tables: Sequence[str] = SNAPSHOT_TABLES, repeats: str | None = None,
+                     tables: Sequence[str] = SNAPSHOT_TABLES, repeats: str | None = None, log_rows: bool = False,
                      on_table_written: Callable[[str, dict], None] | None = None,
                      max_parallel_tables: int = 8) -> DataFrame:
     """Purge the vendors of a list and write every table to a new snapshot.
@@ -62,10 +68,14 @@ def run_vendor_purge(spark: SparkSession, inputs: Mapping[str, str], run_dir: st
     ``repeats`` names the folder of an earlier run of the same list: each number
     then stands for the vendor it stood for there, even if that vendor is gone,
     so repeating a purge on its own snapshot erases nobody else.
+    ``log_rows`` also writes the erasure log (see ``read_erasure_log``), from the same
+    key sets; script order has none.
     ``on_table_written`` is called after each table is durably written (from
     the thread that wrote it; tables are written concurrently, at most
     ``max_parallel_tables`` at a time).
     """
+    if log_rows and sequential:
+        raise ValueError("the erasure log belongs to snapshot evaluation, not to script order")
     complete = join_path(run_dir, "complete")
     if is_committed(spark, join_path(complete, "*")):
         return read_report(spark, run_dir)
@@ -90,7 +100,13 @@ def run_vendor_purge(spark: SparkSession, inputs: Mapping[str, str], run_dir: st
         worklist = spark.read.schema(worklist.schema).parquet(join_path(resolved, "*"))
     else:
         worklist = write_and_read(worklist, join_path(resolved, attempt))
-    scope = PurgeScope(data, worklist, join_path(run_dir, "scope", attempt)).freeze_all()
+    frozen = _read_progress(spark, run_dir, KEY_SETS)
+    if frozen:
+        scope = PurgeScope.reopen(data, worklist, frozen["path"], frozen["by_step"])
+    else:
+        store = join_path(run_dir, "scope", attempt)
+        scope = PurgeScope(data, worklist, store).freeze_all()
+        _write_progress(spark, run_dir, KEY_SETS, attempt, _piece(KEY_SETS, join_path(store, "keysets"), scope.counted()))
 
     purged = sequential_purge(data, scope, steps, tables) if sequential else None
     done = {t: _read_progress(spark, run_dir, t) for t in tables}
@@ -117,6 +133,10 @@ def run_vendor_purge(spark: SparkSession, inputs: Mapping[str, str], run_dir: st
                 raise exc
             done[futures[fut]] = fut.result()
     records = [done[t] for t in tables]
+    if log_rows and _read_progress(spark, run_dir, ERASURE_LOG) is None:
+        path = join_path(run_dir, ERASURE_LOG, attempt)
+        removed_rows({t: data[t] for t in tables}, scope, [s for s in steps if s.table in tables]).write.parquet(path)
+        _write_progress(spark, run_dir, ERASURE_LOG, attempt, _piece(ERASURE_LOG, path, {}))
 
     report = spark.createDataFrame([tuple(r[f.name] for f in REPORT_SCHEMA.fields) for r in records],
                                    REPORT_SCHEMA)
@@ -151,6 +171,11 @@ def _write_table(spark: SparkSession, table: str, df: DataFrame, purged: DataFra
             "rows_after": rows_after, "path": path, "by_step": by_step}
 
 
+def _piece(name: str, path: str, sizes: Mapping[str, int]) -> dict:
+    """Progress record of something written that is not a table of the snapshot."""
+    return {"tbl": name, "rows_before": None, "rows_removed": None, "rows_after": None, "path": path, "by_step": dict(sizes)}
+
+
 def _progress_dir(run_dir: str, table: str) -> str:
     return join_path(run_dir, "progress", table)
 
@@ -177,6 +202,14 @@ def read_report(spark: SparkSession, run_dir: str) -> DataFrame:
     return rep.dropDuplicates(["tbl"]).select("tbl", "rows_before", "rows_removed", "rows_after")
 
 
+def read_erasure_log(spark: SparkSession, run_dir: str) -> DataFrame:
+    """(tbl, row_id, step) of every row a run removed, as written beside its snapshot."""
+    record = _read_progress(spark, run_dir, ERASURE_LOG)
+    if record is None:
+        raise FileNotFoundError(f"the run in {run_dir!r} wrote no erasure log")
+    return spark.read.schema("tbl string, row_id bigint, step int").parquet(record["path"])
+
+
 def written_step_counts(spark: SparkSession, run_dir: str, dry_run: DataFrame) -> DataFrame:
     """(step, tbl, n_written, n_dry_run, ok): rows each step left out of the snapshot, beside a dry run's counts."""
     rep = spark.read.schema(REPORT_SCHEMA).json(join_path(run_dir, "complete", "*")).dropDuplicates(["tbl"])

@@ -54,8 +54,20 @@ class PurgeScope:
         self._lazy: dict[str, KeySet] = {}
         self.worklist = self._freeze_table("worklist", worklist) if store else worklist
 
+    @classmethod
+    def reopen(cls, tables: Mapping[str, DataFrame], worklist: DataFrame, path: str,
+               sizes: Mapping[str, int]) -> "PurgeScope":
+        """The scope whose key sets an earlier ``freeze_all`` wrote to ``path``."""
+        stored = worklist.sparkSession.read.schema("k bigint, keyset string").parquet(path)
+        fixed = {n: KeySet(stored.where(F.col("keyset") == F.lit(n)).select("k"), int(rows)) for n, rows in sizes.items()}
+        return cls(tables, worklist, None, fixed)
+
     # -- public -----------------------------------------------------------------
 
+    def counted(self) -> dict[str, int]:
+        """Sizes of the key sets that have been counted."""
+        return {n: ks.rows for n, ks in self._sets.items() if ks.rows is not None}
+
     def keyset(self, name: str) -> KeySet:
         if name not in self._sets:
             if name not in KEYSET_NAMES:
@@ -190,7 +202,7 @@ class PurgeScope:
         return _keys(semi_join(self.tables["service_request"], "monitorservice_id", self._dep("services")), "id")
 
     def _derive_responses(self):
-        reqs = semi_join(self.tables["service_request"], "id", self._dep("requests"))
+        reqs = semi_join(self.tables["service_request"], "monitorservice_id", self._dep("services"))
         return (reqs.select(F.explode(F.col("logs.response_id")).alias("k"))
                 .where(F.col("k").isNotNull()).distinct())
 
