@@ -18,7 +18,7 @@ from purgeflow.session import new_run_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the base checks or a rule learned from the labels table."""
+    """Drop documents that a rule learned from the labels table covers."""
     rules = quality_rules.learn_from_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return quality_rules.keep_good_documents(docs, rules)
 

@@ -185,9 +185,13 @@ def judge_quality(docs: DataFrame, rules: list[Rule], *carried: str) -> DataFram
 
 
 def keep_good_documents(docs: DataFrame, rules: list[Rule]) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text is kept."""
+    """The rows of ``docs``, with all their columns, that no rule covers.
+
+    The base checks don't count here: a short or repetitive text can be a clean one, and
+    the rules know from the labels how much repetition marks a bad one.
+    """
     rows = docs.select(F.struct("*").alias("row"), "text")
-    return judge_quality(rows, rules, "row").filter("kept").select("row.*")
+    return with_features(text_statistics(rows, "row")).filter(verdict(rules)).select("row.*")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

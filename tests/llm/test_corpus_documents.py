@@ -127,6 +127,14 @@ def test_statistics_and_learned_rules(spark, none):
     assert quality_rules.judge_quality(none, []).count() == 0
 
 
+def test_clean_documents_stay_though_short_or_repetitive(spark):
+    clean = ["Closed on Monday.", "la la la la la dee la la la la la dum and then the long verse goes on"]
+    docs = spark.createDataFrame([(i, t, None, None, None, None) for i, t in enumerate([*clean, "win ### cash ### now"])], SCHEMA)
+    rules = [(quality_rules.Condition("symbols_per_word", True, 0.5),)]
+    assert [r["base_failed"] for r in quality_rules.judge_quality(docs, rules).orderBy("doc_id").collect()] == [True] * 3
+    assert {r["text"] for r in quality_rules.keep_good_documents(docs, rules).collect()} == set(clean)
+
+
 def test_languages_of_held_out_texts(spark, none):
     rng = random.Random(1)
     parts = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["ster", "ung", "ich", "ver"]}
