@@ -2,8 +2,9 @@
 
 For each language, a suffix automaton holds a bounded amount of labelled text. A new text
 is parsed into phrases, each the longest match found there from its start on. Text of the
-same language needs few, long phrases; the number of phrases times the bits to name a place
-in the labelled text, per character, estimates the cross entropy. The lowest one wins.
+same language needs few, long phrases. Each costs the bits to name a place in the labelled
+text, and a byte that this text lacks is spelled out, so that a language known from a few
+words isn't cheap for every text. The bits per byte estimate the cross entropy; the lowest wins.
 
 The automata are stored as full transition tables in which a missing transition starts the
 next phrase at once, so many texts are parsed in step by numpy lookups.
@@ -26,15 +27,21 @@ from purgeflow.llm.batches import slices, texts_of
 SAMPLE_DOCS = 32     # labelled documents per language that are learned from
 SAMPLE_CHARS = 1_000  # characters taken from each of them
 SEGMENT = 256        # bytes parsed in one go; longer texts are parsed in such segments
+SPELLED_BITS = 8     # cost of a byte that a language's labelled text lacks, beside its phrase
 _NEW = np.int32(1 << 30)
 
 
 class LanguageModel(NamedTuple):
-    """Languages in ascending order with their automata; ``symbol`` maps bytes to columns of the tables."""
+    """Languages in ascending order with their automata; ``symbol`` maps bytes to columns of the tables.
+
+    ``lacks`` says which columns a language's labelled text doesn't have (languages x columns),
+    ``bits`` is the cost of one of its phrases.
+    """
 
     names: list[str]
     symbol: np.ndarray
     tables: list[np.ndarray]
+    lacks: np.ndarray
     bits: list[float]
 
 
@@ -88,7 +95,9 @@ def learn(samples: dict[str, list[str]]) -> LanguageModel:
     symbol = np.zeros(256, np.int64)
     symbol[used] = np.arange(1, len(used) + 1)
     width, tables = len(used) + 1, []
-    for p in plain:
+    lacks = np.ones((len(names), width), bool)
+    for i, p in enumerate(plain):
+        lacks[i, symbol[p]] = False
         steps = suffix_automaton(p.tobytes())
         start = np.full(width, _NEW, np.int32)
         for c, to in steps[0].items():
@@ -98,11 +107,11 @@ def learn(samples: dict[str, list[str]]) -> LanguageModel:
             for c, to in own.items():
                 table[state, symbol[c]] = to * width
         tables.append(table.reshape(-1))
-    return LanguageModel(names, symbol, tables, [math.log2(len(p) + 2) for p in plain])
+    return LanguageModel(names, symbol, tables, lacks, [math.log2(len(p) + 2) for p in plain])
 
 
-def phrases(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Phrases that each text needs in each language (texts x languages), and the texts' plain lengths."""
+def coded_bits(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bits that each text costs in each language (texts x languages), and the texts' plain lengths."""
     plain, lengths = _plain_bytes(texts)
     data = model.symbol[plain]
     count = -(-lengths // SEGMENT)
@@ -124,9 +133,12 @@ def phrases(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
             to = table[at[:n] + now]
             total[:n] += to >> 30
             at[:n] = to & (_NEW - 1)
+    spelled = np.flatnonzero(model.lacks.any(axis=0)[data])
+    text, byte = np.searchsorted(np.cumsum(lengths), spelled, "right"), data[spelled]
     out = np.zeros((len(lengths), len(model.names)))
     for i, total in enumerate(found):
-        out[:, i] = np.bincount(owner, total, len(lengths))
+        out[:, i] = np.bincount(owner, total, len(lengths)) * model.bits[i] \
+            + np.bincount(text[model.lacks[i][byte]], minlength=len(lengths)) * SPELLED_BITS
     return out, lengths
 
 
@@ -152,8 +164,8 @@ def predict_texts(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np
     """Language and score of each text, as ``identify_languages`` defines them."""
     names, scores = np.full(len(texts), "und", object), np.zeros(len(texts))
     if model.names:
-        counts, lengths = phrases(model, texts)
-        entropy = counts * model.bits / np.maximum(lengths, 1)[:, None]
+        bits, lengths = coded_bits(model, texts)
+        entropy = bits / np.maximum(lengths, 1)[:, None]
         ranked = np.sort(entropy, axis=1)
         letters = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         names[letters] = np.array(model.names, object)[entropy.argmin(axis=1)][letters]

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,6 +150,18 @@ def test_languages_of_held_out_texts(spark, none):
     assert {r["lang_pred"] for r in language_id.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_a_language_with_one_short_document_takes_no_others_but_keeps_its_own():
+    rng = random.Random(4)
+    say = lambda letters, n: " ".join("".join(rng.choices(letters, k=rng.randrange(2, 9))) for _ in range(n))
+    aa, bb, cc = "aeioulmnktsr", "aeiubdgrsthc", "aeoyzpkvwjdx"
+    samples = {"aa": [say(aa, 150) for _ in range(32)], "bb": [say(bb, 90) for _ in range(32)], "cc": [say(cc, 8)]}
+    texts = [say(parts, 30) for parts in (aa, bb, cc) for _ in range(20)]
+    want = ["aa"] * 20 + ["bb"] * 20 + ["cc"] * 20
+    for word in ("Von.", "Tu."):
+        model = language_id.learn(samples | {"zz": [word]})
+        assert language_id.predict_texts(model, pa.array(texts))[0].tolist() == want
+
+
 def test_suffix_automaton_accepts_all_substrings():
     text = b"abcbcabbacab"
     steps = language_id.suffix_automaton(text)
