@@ -24,7 +24,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set each document's language from its text; drop texts without one."""
+    """Set each document's language from its text, if any document has a label; drop texts without letters."""
     model = language_id.learn(language_id.sample_texts(docs, F.lit(True)))
     return language_id.keep_known_languages(docs, model)
 

@@ -194,7 +194,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose text has a language, with that language in the column ``lang``."""
+    """The rows of ``docs`` whose text has a language, with that language in the column ``lang``.
+
+    If nothing was learned, every text with a letter has one that isn't known: its ``lang`` stays as it is.
+    """
+    if not model.names:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -150,6 +150,13 @@ def test_languages_of_held_out_texts(spark, none):
     assert {r["lang_pred"] for r in language_id.identify_languages(docs, nothing).collect()} == {"und"}
 
 
+def test_without_labels_every_text_with_letters_stays_as_it_is(spark):
+    rows = [(1, "ein Text", None, None, None, None), (2, "12 ...", None, None, None, None), (3, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    model = language_id.learn(language_id.sample_texts(docs, F.lit(True)))
+    assert [tuple(r) for r in language_id.keep_known_languages(docs, model).collect()] == rows[:1]
+
+
 def test_a_language_with_one_short_document_takes_no_others_but_keeps_its_own():
     rng = random.Random(4)
     say = lambda letters, n: " ".join("".join(rng.choices(letters, k=rng.randrange(2, 9))) for _ in range(n))
