@@ -6,8 +6,8 @@
 3. Of each remaining class, only its rarest shingles are indexed: two classes similar enough
    share one of them. Similar classes are first put into groups through one central member.
 4. The matrix holds, for each such shingle, the groups whose union has it. The sizes and
-   shared shingles of two groups bound the overlap of their members; only groups that can
-   reach the threshold are opened, and their members compared on the whole sets.
+   number of shingles found elsewhere bound the overlap of two groups' members; only groups
+   that can reach the threshold are opened, and their members compared on the whole sets.
 
 Links of classes in one group need no further comparison, so large groups of near copies cost
 as much as their number of members, not of pairs.
@@ -32,7 +32,7 @@ BROADCAST_ROWS = 2_000_000   # a table of ids up to this counted size is sent to
 
 
 def _with_sets(docs: DataFrame, width: int, everything: bool) -> DataFrame:
-    """doc_id, n (shingles), class (hash of the set) and shingles: all, or those in the first quarter of the range."""
+    """doc_id, hash (of the text), n (shingles), class (hash of the set) and shingles: all, or those in the first quarter of the range."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -47,10 +47,11 @@ def _with_sets(docs: DataFrame, width: int, everything: bool) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum(low)])[ends]
                 value = value[low]
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(value.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(n.astype(np.int64)), pa.array(key.view(np.int64)), lists],
-                                             ["doc_id", "n", "class", "shingles"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("hash"), pa.array(n.astype(np.int64)),
+                                              pa.array(key.view(np.int64)), lists], ["doc_id", "hash", "n", "class", "shingles"])
 
-    return texts_of(docs).mapInArrow(build, "doc_id long, n long, class long, shingles array<long>")
+    return texts_of(docs).withColumn("hash", F.xxhash64("text")) \
+        .mapInArrow(build, "doc_id long, hash long, n long, class long, shingles array<long>")
 
 
 def _needed(n: Column | str, percent: int) -> Column:
@@ -96,14 +97,8 @@ def _links_between(opened: DataFrame, member: DataFrame, sets: DataFrame, percen
         .select(F.col("class").alias("a"), F.get(F.filter("members", similar), F.lit(0))["class"].alias("b")).filter("b is not null")
 
 
-def near_duplicate_groups(docs: DataFrame, work_dir: str, width: int = 5, percent: int = 80) -> DataFrame:
-    """Per document: doc_id, n_shingles, component_id (the smallest doc_id it is linked to, directly or not).
-
-    Two texts are linked if ``percent`` of the union of their shingle sets (``width`` words
-    each, A-Z as a-z) lies in both. NULL texts and texts without words have no shingles and
-    are linked with nothing; a NULL doc_id counts as the largest. Repeated rows each give a
-    row. Intermediate tables are written under ``work_dir``, a new folder.
-    """
+def _linked_classes(docs: DataFrame, work_dir: str, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The texts with their classes, and class and root (the same for all classes of a component) of linked classes."""
     spark = docs.sparkSession
 
     def saved(table: DataFrame, name: str) -> DataFrame:
@@ -155,23 +150,45 @@ def near_duplicate_groups(docs: DataFrame, work_dir: str, width: int = 5, percen
         .select(F.col("x.grp").alias("g"), F.col("y.grp").alias("h")).distinct()
     links = first.union(_links_between(opened, member.select("grp", "class", "n", "shared").distinct(), sets, percent))
     roots = connected_components(links, f"{work_dir}/all")
+    return texts, roots.select(F.col("node").alias("class"), "root").union(roots.select(F.col("root").alias("class"), "root").distinct())
+
+
+def near_duplicate_groups(docs: DataFrame, work_dir: str, width: int = 5, percent: int = 80) -> DataFrame:
+    """Per document: doc_id, n_shingles, component_id (the smallest doc_id it is linked to, directly or not).
+
+    Two texts are linked if ``percent`` of the union of their shingle sets (``width`` words
+    each, A-Z as a-z) lies in both. NULL texts and texts without words have no shingles and
+    are linked with nothing; a NULL doc_id counts as the largest. Repeated rows each give a
+    row. Intermediate tables are written under ``work_dir``, a new folder.
+    """
+    texts, roots = _linked_classes(docs, work_dir, width, percent)
+    classes = texts.groupBy("class", "n").agg(F.min("doc_id").alias("doc"))
 
     # The smallest document of each component, for its classes; all other classes stand alone.
-    linked = classes.join(roots.select(F.col("node").alias("class"), "root")
-                          .union(roots.select(F.col("root").alias("class"), "root").distinct()), "class")
+    linked = classes.join(roots, "class")
     least = linked.groupBy("root").agg(F.min("doc").alias("component"))
-    component = saved(linked.select("class", "root").join(least, "root").select("class", "component"), "components")
+    linked.select("class", "root").join(least, "root").select("class", "component").write.parquet(f"{work_dir}/components")
+    component = docs.sparkSession.read.parquet(f"{work_dir}/components")
     named = classes.filter("n > 0").join(component, "class", "left").select("class", F.coalesce("component", "doc").alias("component"))
     return texts.select("doc_id", "n", "class").join(named, "class", "left") \
         .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame, work_dir: str, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group, the document with the smallest doc_id stays."""
-    groups = near_duplicate_groups(docs, work_dir, width, percent)
-    stay = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(stay, docs["doc_id"].eqNullSafe(stay["doc_id"]), "left_semi") \
-        .withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    """The rows of ``docs`` without near duplicates: exactly one row of each group stays.
+
+    It is the one with the smallest doc_id, NULL being the largest. Texts without words are
+    in no group; of those, only rows with equal doc_id and text are merged.
+    """
+    texts, roots = _linked_classes(docs, work_dir, width, percent)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "hash").alias("row")
+    first = texts.filter("n > 0").groupBy("class").agg(F.min(row).alias("row"))
+    stay = first.join(roots, "class", "left").groupBy(F.coalesce("root", "class")).agg(F.min("row").alias("row")).select("row.*") \
+        .union(texts.filter("n = 0").select(row).distinct().select("row.*"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), F.col("text").isNull().alias("no_text"),
+                       F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    return rows.join(stay, (F.col("text_hash") == stay["hash"]) & F.col("id").eqNullSafe(stay["doc_id"]), "left_semi") \
+        .dropDuplicates(["id", "no_text", "text_hash"]).select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

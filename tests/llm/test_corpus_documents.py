@@ -72,6 +72,16 @@ def test_groups_equal_all_pairs(docs, scratch, width, percent):
     assert Counter(map(tuple, got.collect())) == want
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, scratch):
+    first, second, third = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(None, first), (None, first + " end"), (None, first.upper()), (None, second), (None, second + " end"),
+            (7, third), (7, third + " end"), (8, third), (7, "another text under the same id"), (None, None), (None, ""), (9, None)]
+    docs = spark.createDataFrame([(i, t, None, None, None, None) for i, t in rows], SCHEMA)
+    kept = [(r["doc_id"], r["text"]) for r in jaccard_groups.keep_one_of_each_group(docs, scratch + "/stay").collect()]
+    assert Counter((i, t and t[0].lower()) for i, t in kept) == Counter(
+        [(None, "a"), (None, "b"), (7, "c"), (7, "a"), (None, None), (None, ""), (9, None)])
+
+
 def test_components_of_a_long_chain(spark, scratch):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5)], "x long, y long")
     got = {tuple(r) for r in components.connected_components(links, scratch + "/chain").collect()}
