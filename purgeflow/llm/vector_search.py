@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,21 +46,26 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
-def write_codes(vectors: DataFrame, dim: int, dest: str) -> None:
-    """Index every vector of length ``dim``: vec_id, code (packed signs), fit (correction scalar), vector."""
+def write_codes(vectors: DataFrame, dest: str) -> None:
+    """Index every vector, in one folder ``dim=`` per length: vec_id, code (packed signs), fit (correction scalar), vector."""
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rotation = random_rotation(dim)
-        for b in batches:
-            if b.num_rows:
-                turned = _unit(_matrix(b.column("vector"), dim)) @ rotation
+        rotations: dict[int, np.ndarray] = {}
+        for batch in batches:
+            sizes = np.asarray(pc.list_value_length(batch.column("vector")))
+            for dim in np.unique(sizes).tolist():
+                b = batch.filter(pa.array(sizes == dim))
+                if dim not in rotations:
+                    rotations[dim] = random_rotation(dim)
+                turned = _unit(_matrix(b.column("vector"), dim)) @ rotations[dim]
                 bits = np.packbits(turned > 0, axis=1)
                 fit = np.abs(turned).sum(axis=1) / np.sqrt(dim)
-                yield pa.RecordBatch.from_arrays([b.column("vec_id"), pa.array([r.tobytes() for r in bits], pa.binary()),
-                                                  pa.array(fit), b.column("vector")], ["vec_id", "code", "fit", "vector"])
+                yield pa.RecordBatch.from_arrays(
+                    [b.column("vec_id"), pa.array([r.tobytes() for r in bits], pa.binary()), pa.array(fit), b.column("vector"),
+                     pa.array(np.full(len(fit), dim, np.int32))], ["vec_id", "code", "fit", "vector", "dim"])
 
-    vectors.filter(F.size("vector") == dim) \
-        .mapInArrow(code, "vec_id long, code binary, fit double, vector array<double>").write.parquet(dest)
+    vectors.mapInArrow(code, "vec_id long, code binary, fit double, vector array<double>, dim int") \
+        .write.partitionBy("dim").parquet(dest)
 
 
 def _cosines(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -115,24 +121,19 @@ def nearest_vectors(table: DataFrame, is_query: Column, work_dir: str, k: int =
     """The k nearest rows by cosine for each row where ``is_query`` holds: query_id, rank, vec_id, score.
 
     ``table`` has vec_id and embedding; other columns are left out. Rows without an id,
-    and vectors that are NULL, zero, or hold NULL or non-finite values, take no part; nor
-    do vectors of another length than the most common one. A row is never compared with
+    and vectors that are NULL, zero, or hold NULL or non-finite values, take no part.
+    Vectors are compared with those of their own length. A row is never compared with
     rows of its own vec_id. A repeated row counts each time, as a query and as a neighbour.
     Queries go to the tasks in blocks of QUERY_BLOCK, each block's result written under
     ``work_dir`` (a new folder), so neither the driver nor a task holds all of them.
     """
     spark = table.sparkSession
-    vectors = usable_vectors(table)
-    sizes = vectors.groupBy(F.size("vector").alias("dim")).count().orderBy(F.desc("count"), "dim").head(1)
+    write_codes(usable_vectors(table), f"{work_dir}/codes")
+    lengths = spark.read.schema("vec_id long, dim int").parquet(f"{work_dir}/codes").select("dim").distinct().orderBy("dim").collect()
     empty = "query_id long, rank int, vec_id long, score double"
-    if not sizes:
-        return spark.createDataFrame([], empty)
-    dim = sizes[0]["dim"]
-    write_codes(vectors, dim, f"{work_dir}/codes")
-    index = spark.read.parquet(f"{work_dir}/codes")
     ids, rows, written = [], [], []
 
-    def search() -> None:
+    def search(index: DataFrame) -> None:
         found = search_block(index, np.array(ids, np.int64), np.array(rows, np.float64), k)
         order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
         found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k) \
@@ -141,13 +142,15 @@ def nearest_vectors(table: DataFrame, is_query: Column, work_dir: str, k: int =
         ids.clear()
         rows.clear()
 
-    for r in index.filter(is_query).select("vec_id", "vector").toLocalIterator():
-        ids.append(r["vec_id"])
-        rows.append(r["vector"])
-        if len(ids) == QUERY_BLOCK:
-            search()
-    if ids:
-        search()
+    for length in lengths:
+        index = spark.read.parquet(f"{work_dir}/codes/dim={length['dim']}")
+        for r in index.filter(is_query).select("vec_id", "vector").toLocalIterator():
+            ids.append(r["vec_id"])
+            rows.append(r["vector"])
+            if len(ids) == QUERY_BLOCK:
+                search(index)
+        if ids:
+            search(index)
     return spark.read.schema(empty).parquet(*written) if written else spark.createDataFrame([], empty)
 
 

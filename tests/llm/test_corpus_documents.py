@@ -224,6 +224,17 @@ def test_nearest_vectors_reach_the_true_ones(spark, scratch):
     assert vector_search.nearest_vectors(table.limit(0), F.lit(True), scratch + "/no-vectors").count() == 0
 
 
+def test_vectors_of_every_length_are_searched(spark, scratch):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.standard_normal(8 if i % 4 else 5).tolist()) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = defaultdict(list)
+    for r in vector_search.nearest_vectors(table, F.col("vec_id") < 8, scratch + "/lengths", k=3).orderBy("query_id", "rank").collect():
+        got[r["query_id"]].append(r["vec_id"])
+    cos = lambda a, b: np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b)
+    assert got == {q: sorted((i for i, v in rows if i != q and len(v) == len(x)), key=lambda i: -cos(x, rows[i][1]))[:3] for q, x in rows[:8]}
+
+
 def test_hilbert_curve_visits_neighbours():
     side = np.arange(8)
     x, y, z = (a.ravel() for a in np.meshgrid(side, side, side))
