@@ -248,10 +248,21 @@ def test_shards_hold_every_row_once(docs, none, scratch):
     rows = hilbert_shards.shard_documents(docs, scratch + "/shards", 8).collect()
     slots = defaultdict(list)
     for r in rows:
-        slots[r["shard"]].append(r["slot"])
+        slots[r["place"]["shard"]].append(r["place"]["slot"])
     sizes = [len(slots[s]) for s in range(8)]
     assert max(sizes) - min(sizes) <= 1
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     digest = lambda r: (r["doc_id"], zlib.crc32((r["text"] or "").encode()), hashlib.md5((r["text"] or "").encode()).hexdigest())
     assert Counter(map(digest, rows)) == Counter(map(digest, docs.collect()))
     assert hilbert_shards.shard_documents(none, scratch + "/none", 8).count() == 0
+
+
+def test_shards_keep_all_columns_whatever_their_names(spark, scratch):
+    names = ["n_chars", "part", "row", "size", "curve", "before", "shard", "slot", "place"]
+    rows = [(i, f"text {i}", "xx", "web", *range(i, i + len(names))) for i in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    got = hilbert_shards.shard_documents(docs, scratch + "/wide", 4)
+    assert got.columns == [*docs.columns, "_place"]
+    assert sorted(tuple(r)[:-1] for r in got.collect()) == rows
+    assert sorted(spark.read.parquet(scratch + "/wide").select(docs.columns).collect()) == rows
+    assert Counter(r["_place"]["shard"] for r in got.collect()) == dict.fromkeys(range(4), 5)
