@@ -12,26 +12,33 @@ these places repeat far more often than texts, so each worker aligns a piece onc
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
 from collections.abc import Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purgeflow.llm.batches import slices, texts_of
-from purgeflow.llm.bpe_codec import byte_characters
+from purgeflow.llm.bpe_codec import WORDS, byte_characters
 from purgeflow.llm.piece_encoder import tokenizer_path
 from purgeflow.session import new_run_dir
 
-# Pieces a worker remembers (about 400 bytes each); beyond it, only those of the texts at hand stay.
-MAX_PIECES = 200_000
+# Pieces a worker remembers (about 400 bytes each), those it met last.
+MAX_PIECES = 400_000
 # Distinct id pairs whose counts may go to every task (16 bytes each). More are joined instead.
 MAX_SHARED_PAIRS = 4_000_000
 
-_WORD_START = re.compile(r"(?<=[^\s\u180e])(?= [^\s\u180e])")
+# Where a text is cut: at a space between two characters that are not white space. The next two patterns
+# find a text that has other spaces, and a piece that both tokenizers cut off from any such piece beside it.
+_WORD_START = re.compile(r"(?<=[^\s\u180e]) (?=[^\s\u180e])")
+_OTHER_SPACE = re.compile(r" (?:(?=[\s\u180e]|$)|(?<=^ )|(?<=[\s\u180e] ))")
+_PLAIN = re.compile(r"[^\s\u180e▁]+")
 _ALIGNED = ("row long, doc_id long, n_a long, n_b long, n_groups long, groups string, "
             "link_a array<int>, link_b array<int>")
 
@@ -52,84 +59,129 @@ def overlapping_pairs(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarra
     return a, b, ends_a[a] == ends_b[b]
 
 
+class Piece(NamedTuple):
+    """An aligned piece of text: its groups in writing, its links as pairs of 32-bit ids, and its numbers of tokens."""
+
+    groups: bytes
+    links: bytes
+    n_a: int
+    n_b: int
+
+
+_UNSPELT = Piece(b"", b"", -1, 0)
+
+
 class Aligner:
-    """Aligned pieces of text for one pair of tokenizer files; ``aligned`` maps a piece to its groups and links."""
+    """Aligned texts for one pair of tokenizer files."""
 
     def __init__(self, path_a: str, path_b: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a, self.b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
-        self.a.encode_special_tokens = True   # their strings are plain text
-        self.a.no_truncation()
-        self.a.no_padding()
-        of_character = byte_characters()
-        self.bytes_a = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab().items():
-            self.bytes_a[i] = bytes(of_character[c] for c in token) if all(c in of_character for c in token) else token.encode()
+
+        with open(path_a, encoding="utf-8") as f:
+            spec = json.load(f)
+        of_character, ids = byte_characters(), spec["model"]["vocab"]
+        merged = [ids["".join(m if isinstance(m, list) else m.split(" "))] for m in spec["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"{path_a}: its ids don't ascend in the order of its merges")
+        special = {t["id"] for t in spec["added_tokens"]}
+        spelt = {bytes(of_character[c] for c in token): i for token, i in ids.items() if i not in special}
+        self.a = tiktoken.Encoding("a", pat_str=WORDS, mergeable_ranks=spelt, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=path_b)
+        self.bytes_a = [b""] * (max(ids.values()) + 1)
+        for token, i in spelt.items():
+            self.bytes_a[i] = token
         self.bytes_b = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in ((i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size()))]
-        self.known: dict[str, tuple[str, bytes, int, int] | None] = {}
-
-    def _align(self, pieces: list[str]) -> None:
-        """Learn new pieces, all in one pass; one whose tokens don't spell it is known as None."""
-        ids_a = [e.ids for e in self.a.encode_batch(pieces, add_special_tokens=False)]
-        ids_b = self.b.encode([p[1:] for p in pieces], num_threads=1)
-        good = []
-        for i, piece in enumerate(pieces):
-            want = piece.encode()
+        self.sizes = [np.array([len(x) for x in own], np.int64) for own in (self.bytes_a, self.bytes_b)]
+        # Every id in writing with the sign after it: before a token of the same side, of the other side, of a new group.
+        self.written = [b"%d%c" % (i, sign) for sign in b",|;" for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
+        self.known: dict[str, Piece] = {}
+        self.earlier: dict[str, Piece] = {}
+
+    def _learn(self, runs: list[list[str]]) -> None:
+        """Align new pieces, each known by its text after a space; those of a run are encoded as one text.
+
+        A run that the tokens don't spell out is tried piece by piece.
+        """
+        texts = [" ".join(run) for run in runs]
+        ids_a = [self.a.encode_ordinary(" " + t) for t in texts]
+        ids_b = self.b.encode(texts, num_threads=1)
+        good, again = [], []
+        for i, (run, text) in enumerate(zip(runs, texts)):
+            want = (" " + text).encode()
             if b"".join([self.bytes_a[x] for x in ids_a[i]]) == want == b"".join([self.bytes_b[x] for x in ids_b[i]]):
                 good.append(i)
+            elif len(run) > 1:
+                again += [[p] for p in run]
             else:
-                self.known[piece] = None
+                self.known[run[0]] = _UNSPELT
+        if again:
+            self._learn(again)
         if not good:
             return
         # All pieces lie behind one another on one line of bytes, so their groups never mix.
-        flat_a = np.array([x for i in good for x in ids_a[i]], np.int64)
-        flat_b = np.array([x for i in good for x in ids_b[i]], np.int64)
-        ends_a = np.cumsum([len(self.bytes_a[x]) for x in flat_a.tolist()])
-        ends_b = np.cumsum([len(self.bytes_b[x]) for x in flat_b.tolist()])
-        starts = np.concatenate([[0], ends_a[:-1], [0], ends_b[:-1]])
-        group = coalesce_intervals(starts, np.concatenate([ends_a, ends_b]))
-        in_a, in_b = group[:len(flat_a)], group[len(flat_a):]
+        pieces = [p for i in good for p in runs[i]]
+        flat_a, flat_b = (np.fromiter(chain.from_iterable([ids[i] for i in good]), np.int64) for ids in (ids_a, ids_b))
+        ends_a, ends_b = np.cumsum(self.sizes[0][flat_a]), np.cumsum(self.sizes[1][flat_b])
+        group = coalesce_intervals(np.concatenate([[0], ends_a[:-1], [0], ends_b[:-1]]), np.concatenate([ends_a, ends_b]))
         over_a, over_b, together = overlapping_pairs(ends_a, ends_b)
-        links = np.stack([flat_a[over_a[together]], flat_b[over_b[together]]], 1).astype("<i4")
-        link_group = in_a[over_a[together]]
-
-        n_groups = int(group.max()) + 1
-        cut_a, cut_b = np.searchsorted(in_a, np.arange(1, n_groups)), np.searchsorted(in_b, np.arange(1, n_groups))
-        texts = ["|".join([",".join(map(str, x)), ",".join(map(str, y))])
-                 for x, y in zip(_runs(flat_a, cut_a), _runs(flat_b, cut_b))]
-        at_a = at_b = first = 0
-        for i in good:
-            at_a, at_b = at_a + len(ids_a[i]), at_b + len(ids_b[i])
-            last = int(in_a[at_a - 1]) + 1
-            own = links[np.searchsorted(link_group, first):np.searchsorted(link_group, last)]
-            self.known[pieces[i]] = ";".join(texts[first:last]), own.tobytes(), len(ids_a[i]), len(ids_b[i]), last - first
-            first = last
-
-    def aligned(self, texts: list[str]) -> Iterator[tuple[str, bytes, int, int, int]]:
-        """For each text: its groups, links, and numbers of A tokens, B tokens and groups; nothing if it can't be spelt."""
-        cut = [_WORD_START.split(" " + t) if t else [] for t in texts]
-        wanted = dict.fromkeys(p for own in cut for p in own)
-        new = [p for p in wanted if p not in self.known]
-        if len(self.known) + len(new) > MAX_PIECES:
-            self.known = {p: self.known[p] for p in wanted if p in self.known}
-        for i in range(0, len(new), 20_000):
-            self._align(new[i:i + 20_000])
-        for own in cut:
-            found = [self.known[p] for p in own]
-            if not found or None in found:
-                yield "", b"", 0, 0, 0
-            else:
-                groups, links, n_a, n_b, n = zip(*found)
-                yield ";".join(groups), b"".join(links), sum(n_a), sum(n_b), sum(n)
-
-
-def _runs(values: np.ndarray, cuts: np.ndarray) -> Iterator[list[int]]:
-    values, places = values.tolist(), [0, *cuts.tolist(), len(values)]
-    return (values[a:b] for a, b in zip(places, places[1:]))
+        links = np.stack([flat_a[over_a[together]], flat_b[over_b[together]]], 1).astype("<i4").tobytes()
+
+        place = 2 * group + np.repeat([0, 1], [len(flat_a), len(flat_b)])   # groups in order, A's tokens before B's
+        order = np.argsort(place, kind="stable")
+        step = np.diff(place[order], append=-1)
+        sign = np.where(step == 0, 0, np.where((step == 1) & (place[order] % 2 == 0), 1, 2))
+        codes = np.concatenate([flat_a, flat_b])[order] + sign * (len(self.written) // 3)
+        written = [self.written[x] for x in codes.tolist()]
+
+        stops = np.cumsum([len(p.encode()) + 1 for p in pieces])
+        stops_a, stops_b = np.searchsorted(ends_a, stops) + 1, np.searchsorted(ends_b, stops) + 1
+        stops_g = group[stops_a - 1] + 1
+        a = b = g = 0
+        for piece, to_a, to_b, to_g in zip(pieces, stops_a.tolist(), stops_b.tolist(), stops_g.tolist()):
+            self.known[piece] = Piece(b"".join(written[a + b:to_a + to_b]), links[8 * g:8 * to_g], to_a - a, to_b - b)
+            a, b, g = to_a, to_b, to_g
+
+    def _pieces(self, keys: list[str]) -> list[Piece]:
+        if len(self.known) > MAX_PIECES // 2:
+            self.earlier, self.known = self.known, {}
+        new = set(keys).difference(self.known)
+        again = new.intersection(self.earlier)
+        self.known.update((k, self.earlier[k]) for k in again)
+        new = sorted(new - again)
+        other = [k for k in new if not _PLAIN.fullmatch(k)]
+        plain = sorted(set(new).difference(other)) if other else new
+        runs = [plain[i:i + 500] for i in range(0, len(plain), 500)] + [[k] for k in other]
+        for i in range(0, len(runs), 100):
+            self._learn(runs[i:i + 100])
+        return [self.known[k] for k in keys]
+
+    def align(self, texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The groups of each text, all links in a row, and for each text its numbers of links, A tokens and B tokens."""
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        other = [i for i, t in enumerate(texts) if _OTHER_SPACE.search(t)]
+        if other:
+            order = np.arange(len(texts))
+            order[other] = len(texts) + np.arange(len(other))
+            split = pa.concat_arrays([split, pa.array([_WORD_START.split(texts[i]) for i in other], split.type)]).take(pa.array(order))
+        coded, at = split.flatten().dictionary_encode(), np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        found, which = self._pieces(coded.dictionary.to_pylist()), coded.indices.to_numpy()
+
+        def of_texts(values: list[int]) -> np.ndarray:
+            return np.diff(np.concatenate([[0], np.cumsum(np.array(values, np.int64)[which])])[at])
+
+        spelt = (of_texts([p.n_a < 0 for p in found]) == 0) & np.array([t != "" for t in texts])
+        n_a, n_b = (of_texts(n) * spelt for n in ([p.n_a for p in found], [p.n_b for p in found]))
+        size = np.array([len(p.links) // 8 for p in found], np.int64)
+        start, n_links = np.cumsum(size) - size, of_texts(size)
+        used = which[np.repeat(spelt, np.diff(at))]
+        ends = np.cumsum(size[used])
+        links = np.frombuffer(b"".join([p.links for p in found]), "<i4").reshape(-1, 2)[
+            np.repeat(start[used] - ends + size[used], size[used]) + np.arange(ends[-1] if len(ends) else 0)]
+        written, index, at = [p.groups for p in found], which.tolist(), at.tolist()
+        groups = [b"".join([written[i] for i in index[a:b]])[:-1] if ok else b"" for ok, a, b in zip(spelt.tolist(), at, at[1:])]
+        return groups, links, n_links * spelt, n_a, n_b
 
 
 _ALIGNERS: dict[tuple[str, str], Aligner] = {}
@@ -151,14 +203,12 @@ def align_documents(docs: DataFrame, path_a: str, path_b: str, digest: bool = Fa
             _ALIGNERS[path_a, path_b] = Aligner(path_a, path_b)
         aligner = _ALIGNERS[path_a, path_b]
         for part in slices(batches):
-            groups, links, *counts = zip(*aligner.aligned(part.column("text").to_pylist()))
-            if digest:
-                groups = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
-            ends = pa.array(np.cumsum([0, *map(len, links)]) // 8, pa.int32())
-            linked = np.frombuffer(b"".join(links), "<i4").reshape(-1, 2)
-            sides = [pa.ListArray.from_arrays(ends, pa.array(np.ascontiguousarray(linked[:, k]))) for k in (0, 1)]
+            groups, links, n_links, n_a, n_b = aligner.align(part.column("text").to_pylist())
+            written = [hashlib.sha256(g).hexdigest() if g else "" for g in groups] if digest else [g.decode() for g in groups]
+            ends = pa.array(np.cumsum([0, *n_links]), pa.int32())
+            sides = [pa.ListArray.from_arrays(ends, pa.array(np.ascontiguousarray(links[:, k]))) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays(
-                [part.column("row"), part.column("doc_id"), *(pa.array(c, pa.int64()) for c in counts), pa.array(groups, pa.string()), *sides],
+                [part.column("row"), part.column("doc_id"), *map(pa.array, (n_a, n_b, n_links)), pa.array(written, pa.string()), *sides],
                 ["row", "doc_id", "n_a", "n_b", "n_groups", "groups", "link_a", "link_b"])
 
     return texts_of(docs).withColumn("row", F.monotonically_increasing_id()).mapInArrow(align, _ALIGNED)

@@ -94,6 +94,6 @@ def test_intervals_and_overlaps():
 def test_few_remembered_pieces_give_the_same(docs, monkeypatch):
     aligner = ta.Aligner(tokenizer_path(A), tokenizer_path(B))
     texts = odd_texts()
-    whole = list(aligner.aligned(texts))
+    whole = aligner.align(texts)[0]
     monkeypatch.setattr(ta, "MAX_PIECES", 5)
-    assert [x for t in texts for x in aligner.aligned([t])] == whole
+    assert [aligner.align([t])[0][0] for t in texts] == whole
