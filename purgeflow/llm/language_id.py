@@ -143,16 +143,16 @@ def coded_bits(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.nd
 
 
 def sample_texts(docs: DataFrame, usable: Column) -> dict[str, list[str]]:
-    """Up to SAMPLE_DOCS excerpts per language from labelled rows for which ``usable`` holds.
+    """Up to SAMPLE_DOCS excerpts per language from labelled rows with letters for which ``usable`` holds.
 
     One document is drawn from each of SAMPLE_DOCS hash classes of a language, so the
     sample is the same at every size of the table and no language is sorted as a whole.
     """
     key = F.xxhash64("doc_id")
-    labelled = docs.filter(usable & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
+    labelled = docs.filter(usable & F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = labelled.groupBy("lang", F.pmod(key, F.lit(SAMPLE_DOCS)).alias("class")).agg(F.min(key).alias("key"))
     keys = [r["key"] for r in drawn.select("key").collect()]
-    rows = labelled.filter(key.isin(keys) & F.col("text").rlike(r"\p{L}")) \
+    rows = labelled.filter(key.isin(keys)) \
         .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct().collect() if keys else []
     out: dict[str, list[str]] = {}
     for r in sorted(rows):

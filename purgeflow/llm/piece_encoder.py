@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Pieces a worker remembers (about 200 bytes each). Beyond it, it keeps those of the texts at hand.
-MAX_PIECES = 1_000_000
+# Pieces a worker remembers (about 200 bytes each), those it met last.
+MAX_PIECES = 500_000
 
 _RUN_OF_SPACES = re.compile(r" (?:[\s\u180e]|$)")
 _WORD_START = re.compile(r" (?=[^\s\u180e])")
@@ -37,6 +37,7 @@ class PieceEncoder:
         self.encode_new = encode_new
         self.fold_ascii = fold_ascii
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def _parts(self, piece: str) -> list[str]:
         """Cut a piece at line ends and before closing marks, so that a word is encoded once with and without them."""
@@ -89,10 +90,12 @@ class PieceEncoder:
         which[at[:-1]] = len(keys) + np.arange(len(texts))
         keys += [" " + first for first in pieces.take(pa.array(at[:-1])).to_pylist()]
 
+        if len(self.known) > MAX_PIECES // 2:
+            self.earlier, self.known = self.known, {}
         new = [k for k in dict.fromkeys(keys) if k not in self.known]
+        self.known.update((k, self.earlier[k]) for k in new if k in self.earlier)
+        new = [k for k in new if k not in self.known]
         if new:
-            if len(self.known) + len(new) > MAX_PIECES:
-                self.known = {k: self.known[k] for k in keys if k in self.known}
             self._learn(new)
         ids = [self.known[k] for k in keys]
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4

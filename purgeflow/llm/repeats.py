@@ -29,13 +29,14 @@ from purgeflow.llm.shingles import mix
 from purgeflow.session import new_run_dir
 
 TRIGGER = 40
-CHUNK_BYTES = 2_000_000      # longer texts are hashed in overlapping chunks of this size
+CHUNK_BYTES = 1_000_000      # longer texts are hashed in overlapping chunks of this size
 
 _BYTE = mix(np.arange(1_001, 1_257, dtype=np.uint64))
 _BASE, _ONE = 0x9E3779B97F4A7C15, np.uint64(1)
 
-# A place is packed in one number: position (36 bits), strings from there on (7), fingerprint of the text (20).
-PLACE_BITS, MARK_BITS = 27, 20
+# A place is packed in one number: position (31 bits), strings from there on (12), fingerprint of the text (20).
+PLACE_BITS, MARK_BITS = 32, 20
+MOST_STRINGS = (1 << PLACE_BITS - MARK_BITS) - 1
 
 
 class Hashes:
@@ -155,7 +156,7 @@ def _suffixes(texts: DataFrame, length: int) -> DataFrame:
                     here = own[(own >> PLACE_BITS) // CHUNK_BYTES == base // CHUNK_BYTES]
                     if not len(here):
                         continue
-                    count = here >> MARK_BITS & 127
+                    count = here >> MARK_BITS & MOST_STRINGS
                     start = np.repeat((here >> PLACE_BITS) - np.cumsum(count) + count, count) + np.arange(count.sum())
                     hashes = Hashes(np.frombuffer(text[base:base + CHUNK_BYTES + 2 * length], np.uint8))
                     found.append((hashes.of(start - base, start - base + length), np.full(len(start), doc),
@@ -177,7 +178,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def repeated_strings(docs: DataFrame, work_dir: str, length: int = 100) -> DataFrame:
-    """Where strings of ``length`` bytes start that also start earlier in the corpus: doc, mark, places (packed)."""
+    """Where strings of ``length`` bytes start that also start earlier in the corpus: doc, mark, places (packed).
+
+    ``length`` must be from TRIGGER to TRIGGER + MOST_STRINGS - 1 (40 to 4,134).
+    """
+    if not TRIGGER <= length < TRIGGER + MOST_STRINGS:
+        raise ValueError(f"strings of {length} bytes: the length must be from {TRIGGER} to {TRIGGER + MOST_STRINGS - 1}")
     spark = docs.sparkSession
     texts = _keyed(docs.select("doc_id", "text")).filter(F.octet_length("text") >= length).select("doc", "mark", "text")
     by_trigger, by_phrase = Window.partitionBy("trigger"), Window.partitionBy("trigger", "phrase")
@@ -209,7 +215,7 @@ def _cutter(length: int, whole_characters: bool) -> Column:
             if own is not None and len(own):
                 own = np.sort(np.asarray(own))
                 start = own >> PLACE_BITS
-                end = np.maximum.accumulate(start + (own >> MARK_BITS & 127) + length - 1)
+                end = np.maximum.accumulate(start + (own >> MARK_BITS & MOST_STRINGS) + length - 1)
                 new = np.append(True, start[1:] > end[:-1])
                 a, b = start[new], end[np.append(np.flatnonzero(new)[1:] - 1, len(end) - 1)]
                 n = len(a)
@@ -222,7 +228,7 @@ def _cutter(length: int, whole_characters: bool) -> Column:
 
 
 def remove_repeats(docs: DataFrame, work_dir: str, length: int = 100, whole_characters: bool = False) -> DataFrame:
-    """Add ``cut`` to each row: ``kept``, the bytes left of its text, and ``spans``, the number of runs removed.
+    """Add ``cut`` (``_cut`` if ``docs`` has a ``cut``) to each row: ``kept``, the bytes left of its text, and ``spans``, the number of runs removed.
 
     A byte is removed if a string of ``length`` bytes over it also starts earlier: in a
     document with a smaller doc_id, or before in the same one. NULL texts count as empty and
@@ -233,7 +239,7 @@ def remove_repeats(docs: DataFrame, work_dir: str, length: int = 100, whole_char
     places = repeated_strings(docs, work_dir, length)
     keyed = _keyed(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
     return keyed.join(places, ["doc", "mark"], "left") \
-        .select("row.*", _cutter(length, whole_characters)(F.coalesce("text", F.lit("")), "places").alias("cut"))
+        .select("row.*", _cutter(length, whole_characters)(F.coalesce("text", F.lit("")), "places").alias("_cut" if "cut" in docs.columns else "cut"))
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

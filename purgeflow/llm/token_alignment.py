@@ -30,9 +30,10 @@ from purgeflow.llm.piece_encoder import tokenizer_path
 from purgeflow.session import new_run_dir
 
 # Pieces a worker remembers (about 400 bytes each), those it met last.
-MAX_PIECES = 400_000
+MAX_PIECES = 240_000
 # Distinct id pairs whose counts may go to every task (16 bytes each). More are joined instead.
 MAX_SHARED_PAIRS = 4_000_000
+SCORED_ROWS = 500   # documents whose links are looked up at once
 
 # Where a text is cut: at a space between two characters that are not white space. The next two patterns
 # find a text that has other spaces, and a piece that both tokenizers cut off from any such piece beside it.
@@ -245,7 +246,7 @@ def score_links(aligned: DataFrame, counts: DataFrame, max_shared: int = MAX_SHA
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = shared.value
-        for batch in batches:
+        for batch in (rows.slice(i, SCORED_ROWS) for rows in batches for i in range(0, rows.num_rows, SCORED_ROWS)):
             a, b = batch.column("link_a"), batch.column("link_b")
             links = a.flatten().to_numpy().astype(np.int64) << 32 | b.flatten().to_numpy().astype(np.int64)
             at, ends = np.searchsorted(pairs, links), np.cumsum(a.value_lengths().to_numpy())

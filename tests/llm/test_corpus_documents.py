@@ -88,8 +88,9 @@ def test_components_of_a_long_chain(spark, scratch):
     assert got == {(i, 0) for i in range(1, 61)} | {(101, 100)}
 
 
-def test_repeats_equal_a_scan_of_all_strings(docs, scratch):
-    length, seen, want = 100, set(), {}
+@pytest.mark.parametrize("length", [40, 100, 300])
+def test_repeats_equal_a_scan_of_all_strings(docs, scratch, length):
+    seen, want = set(), {}
     for doc_id, text in sorted({(-1 if r["doc_id"] is None else r["doc_id"], r["text"] or "") for r in docs.collect()}):
         data = text.encode()
         covered = np.zeros(len(data) + 1, bool)
@@ -105,14 +106,28 @@ def test_repeats_equal_a_scan_of_all_strings(docs, scratch):
         assert (bytes(r["cut"]["kept"]), r["cut"]["spans"]) == want[-1 if r["doc_id"] is None else r["doc_id"]]
 
 
-def test_chunks_of_a_long_text_find_the_same_repeats(docs, scratch, monkeypatch):
-    whole = repeats.remove_repeats(docs, scratch + "/whole").select("doc_id", "cut").collect()
-    monkeypatch.setattr(repeats, "CHUNK_BYTES", 700)
-    hashes = [h.tolist() for h in (repeats.Hashes(np.frombuffer(b"ab" * 60, np.uint8)).all_of(40),)]
-    assert hashes[0][0] == hashes[0][2] != hashes[0][1]
-    parts = [p[0].tobytes() for p in repeats._chunks([b"x" * 1500], 100, 700)]
-    assert sum(len(p) - 99 for p in parts) == 1401
-    assert len(whole) == docs.count()
+def test_repeats_over_the_border_of_two_chunks(spark, scratch):
+    rng = random.Random(8)
+    passage = "".join(rng.choices("abcdefgh ", k=500))
+    long = "".join(rng.choices("abcdefgh ", k=repeats.CHUNK_BYTES - 250))
+    docs = spark.createDataFrame([(1, passage), (2, long + passage + long[:300])], "doc_id long, text string")
+    cut = {r["doc_id"]: r["cut"] for r in repeats.remove_repeats(docs, scratch + "/border").collect()}
+    assert bytes(cut[1]["kept"]).decode() == passage and cut[1]["spans"] == 0
+    assert bytes(cut[2]["kept"]).decode() == long and cut[2]["spans"] == 1   # both repeats lie side by side
+
+
+def test_lengths_that_places_cannot_hold_are_refused(docs, scratch):
+    for length in (39, 5_000):
+        with pytest.raises(ValueError, match="length must be"):
+            repeats.remove_repeats(docs, scratch + "/refused", length)
+
+
+def test_languages_with_few_texts_among_their_labels_are_learned(spark):
+    finnish = "Hyvää päivää, mitä kuuluu tänään? Ilma on kaunis ja järvi tyyni. " * 3
+    rows = [(i, finnish if i % 50 == 0 else (None, "", " 12 ")[i % 3], "fi") for i in range(400)]
+    rows += [(i, f"The weather is fine today and the lake is calm, number {i}.", "en") for i in range(400, 800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert set(language_id.sample_texts(docs, F.lit(True))) == {"en", "fi"}
 
 
 def test_statistics_and_learned_rules(spark, none):
