@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut 100-byte strings that an earlier document has; drop documents of which nothing is left."""
     cut = repeats.remove_repeats(docs, new_run_dir(spark, "repeats"), whole_characters=True)
-    text = F.col("cut.kept").cast("string")
+    text = F.col(f"{cut.columns[-1]}.kept").cast("string")
     return cut.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")) \
         .filter("n_chars > 0").select(docs.columns)
 
