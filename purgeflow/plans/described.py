@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from purgeflow.operators.keysets import KEY, KeySet, anti_join, semi_join
 from purgeflow.operators.updates import mark_matches
 from purgeflow.session import new_run_dir
-from purgeflow.sources.snapshot import refuse_overlap, write_and_read
+from purgeflow.sources.snapshot import input_files, refuse_overlap, write_and_read
 from purgeflow.sources.tables import join_path, read_folder
 
 
@@ -117,7 +117,7 @@ def run_described_purge(tables: Mapping[str, DataFrame], purge: Purge, run_dir:
     key match no step; repeated rows are each changed and each logged.
     """
     purge.check(tables)
-    refuse_overlap(run_dir, [f for df in tables.values() for f in df.inputFiles()])
+    refuse_overlap(next(iter(tables.values())).sparkSession, run_dir, [f for df in tables.values() for f in input_files(df)])
     sets = resolve_keys(tables, purge, join_path(run_dir, "keys"))
     written, logs = {}, []
     for name, df in tables.items():

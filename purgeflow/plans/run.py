@@ -6,6 +6,7 @@ Layout of a run folder (every piece written once, nothing ever deleted)::
     snapshot/<table>/<attempt>/    the table as it stands after the purge
     progress/<table>/<attempt>/    one JSON row once that table is written
     removed_rows/<attempt>/        on request, the erasure log: table, id and step of each removed row
+    archive/<attempt>/<table>/     on request, the removed rows themselves, with all columns
     complete/<attempt>/            the report, written last: the completion mark
 
 A run that stops part-way is started again with the same inputs and folder:
@@ -33,7 +34,7 @@ from purgeflow.plans.scope import PurgeScope
 from purgeflow.plans.spec import DEFAULT_SPEC, OWNER_STEP, PURGE_STEPS, SNAPSHOT_TABLES, PurgeSpec, Step
 from purgeflow.plans.worklist import build_worklist
 from purgeflow.sources.list_csv import csv_key_load
-from purgeflow.sources.snapshot import is_committed, new_attempt_id, path_exists, refuse_overlap, write_and_read
+from purgeflow.sources.snapshot import is_committed, new_attempt_id, path_exists, refuse_overlap, write_and_read, write_together
 from purgeflow.sources.tables import LIST_TABLE, join_path, read_tables
 
 REPORT_SCHEMA = T.StructType([
@@ -47,7 +48,7 @@ REPORT_SCHEMA = T.StructType([
 
 
 # What a run writes besides tables; also the names of their progress records.
-KEY_SETS, ERASURE_LOG = "key_sets", "removed_rows"
+KEY_SETS, ERASURE_LOG, ARCHIVE = "key_sets", "removed_rows", "archive"
 
 
 class PurgeCountMismatch(RuntimeError):
@@ -58,6 +59,7 @@ def run_vendor_purge(spark: SparkSession, inputs: Mapping[str, str], run_dir: st
                      list_csv: str | None = None, spec: PurgeSpec = DEFAULT_SPEC,
                      sequential: bool = False, steps: Sequence[Step] = PURGE_STEPS,
                      tables: Sequence[str] = SNAPSHOT_TABLES, repeats: str | None = None, log_rows: bool = False,
+                     archive_rows: bool = False,
                      on_table_written: Callable[[str, dict], None] | None = None,
                      max_parallel_tables: int = 8) -> DataFrame:
     """Purge the vendors of a list and write every table to a new snapshot.
@@ -69,19 +71,20 @@ def run_vendor_purge(spark: SparkSession, inputs: Mapping[str, str], run_dir: st
     then stands for the vendor it stood for there, even if that vendor is gone,
     so repeating a purge on its own snapshot erases nobody else.
     ``log_rows`` also writes the erasure log (see ``read_erasure_log``), from the same
-    key sets; script order has none.
+    key sets; script order has none. ``archive_rows`` keeps the removed rows in the run folder,
+    so that a part of the purge can be undone (``plans.restore``); retiring the archive makes it final.
     ``on_table_written`` is called after each table is durably written (from
     the thread that wrote it; tables are written concurrently, at most
     ``max_parallel_tables`` at a time).
     """
-    if log_rows and sequential:
-        raise ValueError("the erasure log belongs to snapshot evaluation, not to script order")
+    if (log_rows or archive_rows) and sequential:
+        raise ValueError("the erasure log and the archive belong to snapshot evaluation, not to script order")
     complete = join_path(run_dir, "complete")
     if is_committed(spark, join_path(complete, "*")):
         return read_report(spark, run_dir)
 
     sources = [inputs[t] for t in tables] + ([list_csv] if list_csv else [inputs[LIST_TABLE]])
-    refuse_overlap(run_dir, sources)
+    refuse_overlap(spark, run_dir, sources)
 
     attempt = new_attempt_id()
     data = read_tables(spark, inputs, tables)
@@ -138,6 +141,13 @@ def run_vendor_purge(spark: SparkSession, inputs: Mapping[str, str], run_dir: st
         removed_rows({t: data[t] for t in tables}, scope, [s for s in steps if s.table in tables]).write.parquet(path)
         _write_progress(spark, run_dir, ERASURE_LOG, attempt, _piece(ERASURE_LOG, path, {}))
 
+    if archive_rows and _read_progress(spark, run_dir, ARCHIVE) is None:
+        path = join_path(run_dir, ARCHIVE, attempt)
+        gone = {t: annotate_steps(data[t], t, scope, steps).where(F.col(STEP_COL).isNotNull()).drop(STEP_COL)
+                for t in tables if any(s.table == t for s in steps)}
+        write_together(gone, path)
+        _write_progress(spark, run_dir, ARCHIVE, attempt, _piece(ARCHIVE, join_path(path, next(iter(gone))), {}))
+
     report = spark.createDataFrame([tuple(r[f.name] for f in REPORT_SCHEMA.fields) for r in records],
                                    REPORT_SCHEMA)
     report.coalesce(1).write.mode("errorifexists").json(join_path(complete, attempt))
@@ -210,6 +220,23 @@ def read_erasure_log(spark: SparkSession, run_dir: str) -> DataFrame:
     return spark.read.schema("tbl string, row_id bigint, step int").parquet(record["path"])
 
 
+def stored_scope(spark: SparkSession, run_dir: str) -> PurgeScope:
+    """The worklist and key sets that a run froze, without its tables."""
+    frozen = _read_progress(spark, run_dir, KEY_SETS)
+    if frozen is None:
+        raise FileNotFoundError(f"the run in {run_dir!r} has no key sets")
+    return PurgeScope.reopen({}, spark.read.parquet(join_path(run_dir, "worklist", "*")), frozen["path"], frozen["by_step"])
+
+
+def read_archive(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]:
+    """The rows that a run removed from each table, with all columns."""
+    record = _read_progress(spark, run_dir, ARCHIVE)
+    if record is None:
+        raise FileNotFoundError(f"the run in {run_dir!r} kept no archive")
+    folder = record["path"].rsplit("/", 1)[0]
+    return {t: spark.read.parquet(join_path(folder, t)) for t in SNAPSHOT_TABLES if is_committed(spark, join_path(folder, t))}
+
+
 def written_step_counts(spark: SparkSession, run_dir: str, dry_run: DataFrame) -> DataFrame:
     """(step, tbl, n_written, n_dry_run, ok): rows each step left out of the snapshot, beside a dry run's counts."""
     rep = spark.read.schema(REPORT_SCHEMA).json(join_path(run_dir, "complete", "*")).dropDuplicates(["tbl"])

@@ -37,12 +37,21 @@ NEEDS = {
 
 # Partition of the stored key sets that lists in-scope files with a malformed blob id.
 MALFORMED = "malformed_blob_files"
+# Stored beside the key sets: the subjects of purged owners' collections, on which a service may still arrive.
+OWNER_SUBJECTS = "owner_subjects"
 
 
 def _keys(df: DataFrame, col: str) -> DataFrame:
     return df.select(F.col(col).alias("k")).where(F.col("k").isNotNull()).distinct()
 
 
+def _stacked(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 class PurgeScope:
     """Named key sets of one purge over one set of tables."""
 
@@ -104,9 +113,10 @@ class PurgeScope:
         if "blobs" in names:
             bad = self._malformed_blob_files().select(F.lit(MALFORMED).alias("keyset"), F.col("id").alias("k"))
             parts.append(bad)
-        long = parts[0]
-        for p in parts[1:]:
-            long = long.unionByName(p)
+        if "services" in names:
+            names.append(OWNER_SUBJECTS)
+            parts.append(self._owner_subjects().select(F.lit(OWNER_SUBJECTS).alias("keyset"), F.col("k")))
+        long = _stacked(parts)
         obs = Observation(f"scope_{id(self)}")
         counters = [F.count(F.when(F.col("keyset") == F.lit(n), True)).alias(n)
                     for n in names + [MALFORMED]]
@@ -198,6 +208,9 @@ class PurgeScope:
         ])
         return direct.union(via_owners).where(F.col("k").isNotNull()).distinct()
 
+    def _owner_subjects(self):
+        return _keys(semi_join(self.tables["monitor_subject"], "vendorowner_id", self._dep("owners")), "id")
+
     def _derive_requests(self):
         return _keys(semi_join(self.tables["service_request"], "monitorservice_id", self._dep("services")), "id")
 

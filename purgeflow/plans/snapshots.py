@@ -14,7 +14,7 @@ from purgeflow.plans.cascade_jobs import frozen_purge
 from purgeflow.plans.context import open_purge
 from purgeflow.plans.spec import PURGE_STEPS, SNAPSHOT_TABLES
 from purgeflow.session import new_run_dir
-from purgeflow.sources.snapshot import refuse_overlap
+from purgeflow.sources.snapshot import input_files, refuse_overlap
 from purgeflow.sources.tables import join_path
 
 
@@ -73,7 +73,7 @@ def tenant_partitioned_survivors(spark: SparkSession, tables_dir: str) -> DataFr
     for t in ("client_vendor", "vendor_group"):
         kept = survivors(p.tables[t], t, p.scope)
         path = join_path(run, t)
-        refuse_overlap(path, p.tables[t].inputFiles())
+        refuse_overlap(spark, path, input_files(p.tables[t]))
         # Cluster by tenant so that its rows land in few files; a large tenant may be split.
         kept.hint("rebalance", "client_id").write.mode("errorifexists").partitionBy("client_id").parquet(path)
         back = spark.read.schema(kept.schema).parquet(path)
@@ -88,7 +88,7 @@ FILE_LIST_SCHEMA = T.StructType([T.StructField("tbl", T.StringType()), T.StructF
 
 
 def _location(file: str) -> str:
-    """A data file's path in one form, however the scheme is written."""
+    """A listed data file's path in one form, however the scheme is written."""
     return unquote(urlsplit(file).path)
 
 
@@ -109,13 +109,13 @@ def rewrite_affected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         ann = annotate_steps(table.select("*", F.col("_metadata.file_path").alias("__file")), t, p.scope, PURGE_STEPS)
         hit = {_location(r["__file"]) for r in ann.where(F.col(STEP_COL).isNotNull()).select("__file").distinct().collect()}
         files = table.inputFiles()   # also those without rows
-        touched = [f for f in files if _location(f) in hit]
-        entries += [(t, f, False) for f in files if _location(f) not in hit]
+        touched = [unquote(f) for f in files if _location(f) in hit]
+        entries += [(t, unquote(f), False) for f in files if _location(f) not in hit]
         if touched:
             dest = join_path(run, "data", t)
-            refuse_overlap(dest, files)
+            refuse_overlap(spark, dest, input_files(table))
             survivors(spark.read.schema(table.schema).parquet(*touched), t, p.scope).write.mode("errorifexists").parquet(dest)
-            entries += [(t, f, True) for f in spark.read.parquet(dest).inputFiles()]
+            entries += [(t, f, True) for f in input_files(spark.read.parquet(dest))]
     file_list = join_path(run, "file_list")
     spark.createDataFrame(entries, FILE_LIST_SCHEMA).coalesce(1).write.mode("errorifexists").json(file_list)
     tables = read_file_list(spark, file_list)

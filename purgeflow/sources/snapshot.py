@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Sequence
-from urllib.parse import urlsplit
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ class OverlappingDestinationError(ValueError):
 
 def _parts(path: str) -> tuple[str, str, str]:
     """Scheme, host and normal path; scheme and host are empty where the path leaves them to the session."""
-    url = urlsplit(path)
+    url = urlsplit(path.replace("#", "%23").replace("?", "%3F"))
     return url.scheme.lower(), url.netloc.lower(), posixpath.normpath("/" + url.path.lstrip("/")).rstrip("/")
 
 
@@ -38,9 +39,22 @@ def overlaps(a: str, b: str) -> bool:
     return na == nb or na.startswith(nb + "/") or nb.startswith(na + "/")
 
 
-def refuse_overlap(dest: str, inputs: Iterable[str]) -> None:
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path with scheme and full folder, as the session's file system reads it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
+def input_files(df: DataFrame) -> list[str]:
+    """The files a DataFrame reads, by the names that a reader takes (Spark lists them URL-encoded)."""
+    return [unquote(f) for f in df.inputFiles()]
+
+
+def refuse_overlap(spark: SparkSession, dest: str, inputs: Iterable[str]) -> None:
+    """Fail if ``dest`` equals, contains or lies in one of the ``inputs``, however the paths are written."""
+    dest = absolute_path(spark, dest)
     for src in inputs:
-        if overlaps(dest, src):
+        if overlaps(dest, absolute_path(spark, src)):
             raise OverlappingDestinationError(f"destination {dest!r} overlaps input {src!r}")
 
 
@@ -71,9 +85,9 @@ def snapshot_write(df: DataFrame, dest: str, partition_by: Sequence[str] = (),
     The destination may not overlap any file ``df`` reads. Column names, types
     and values, NULLs included, come back unchanged.
     """
-    files = list(df.inputFiles())
+    files = input_files(df)
     folders = {f.rsplit("/", 1)[0] for f in files}
-    refuse_overlap(dest, files + sorted(folders) + list(extra_inputs))
+    refuse_overlap(df.sparkSession, dest, [*sorted(folders), *extra_inputs])
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -96,3 +110,9 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = (), o
     writer.parquet(path)
     back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns) if partition_by else back
+
+
+def write_together(tables: Mapping[str, DataFrame], dest: str, at_once: int = 8) -> dict[str, DataFrame]:
+    """Write each table to a new folder under ``dest``, several at a time, and read them back."""
+    with ThreadPoolExecutor(at_once) as pool:
+        return dict(zip(tables, pool.map(lambda t: write_and_read(tables[t], f"{dest.rstrip('/')}/{t}"), tables)))

@@ -30,10 +30,11 @@ def rows_of(df):
     return [tuple(norm(x) for x in r) for r in df.collect()]
 
 
-def duck(tables_dir):
+def duck(tables_dir, inside=""):
+    """The tables as views; ``inside`` is the pattern of files where each table is a folder."""
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet{inside}')")
     return con
 
 

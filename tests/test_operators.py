@@ -1,5 +1,7 @@
 """Operators on small made-up rows: NULL keys, repeats, lookups, windows and the list file."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,3 +139,13 @@ def test_altered_nulls_are_seen_as_a_difference(spark, before, after):
     other = bag_difference(spark.createDataFrame([before], schema), spark.createDataFrame([after], schema)).head()
     assert tuple(same) == (1, 1, 0, 0)
     assert tuple(other) == (1, 1, 1, 1)
+
+
+def test_snapshot_write_refuses_its_input_however_the_path_is_written(spark, scratch):
+    folder = scratch + "/my tables"
+    spark.range(3).write.parquet(folder + "/t")
+    df = spark.read.parquet(folder + "/t")
+    for dest in (folder + "/t/out", "file:" + folder + "/t", os.path.relpath(folder) + "/t/out", folder):
+        with pytest.raises(OverlappingDestinationError):
+            snapshot_write(df, dest)
+    assert snapshot_write(df, folder + "/other").count() == 3

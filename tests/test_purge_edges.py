@@ -150,3 +150,11 @@ def test_expected_counts_and_stored_scope(spark, tiny_dir, scratch):
     stored = resolve_scope(p.tables, p.worklist, scratch + "/scope")
     assert stored.keyset("services").rows == 2 and stored.keyset("blobs").rows == 1
     assert sorted(r["k"] for r in stored.frame("vendors").collect()) == [1, 2, 4, 7]
+
+
+def test_affected_files_of_a_folder_with_a_space(spark, scratch):
+    from purgeflow.plans.snapshots import rewrite_affected_files
+    folder = tiny.build(spark, scratch + "/my tables")
+    p = _purge(spark, folder)
+    want = row_ids(cascade_purge(p.tables, p.scope)).collect()
+    assert sorted(rewrite_affected_files(spark, folder).collect()) == sorted(want)
