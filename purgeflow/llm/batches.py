@@ -21,7 +21,10 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``size`` bytes of text; a longer text comes alone."""
+    """Cut batches into runs of whole rows with about ``size`` bytes of text; a longer text comes alone.
+
+    After the last one, memory that Arrow no longer needs goes back, as workers outlive their tasks.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -30,3 +33,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()

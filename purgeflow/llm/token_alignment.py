@@ -33,6 +33,7 @@ from purgeflow.session import new_run_dir
 MAX_PIECES = 240_000
 # Distinct id pairs whose counts may go to every task (16 bytes each). More are joined instead.
 MAX_SHARED_PAIRS = 4_000_000
+SLICE_BYTES = 2_000_000   # text aligned at once; what is built for it takes several times as much
 SCORED_ROWS = 500   # documents whose links are looked up at once
 
 # Where a text is cut: at a space between two characters that are not white space. The next two patterns
@@ -203,7 +204,7 @@ def align_documents(docs: DataFrame, path_a: str, path_b: str, digest: bool = Fa
         if (path_a, path_b) not in _ALIGNERS:
             _ALIGNERS[path_a, path_b] = Aligner(path_a, path_b)
         aligner = _ALIGNERS[path_a, path_b]
-        for part in slices(batches):
+        for part in slices(batches, size=SLICE_BYTES):
             groups, links, n_links, n_a, n_b = aligner.align(part.column("text").to_pylist())
             written = [hashlib.sha256(g).hexdigest() if g else "" for g in groups] if digest else [g.decode() for g in groups]
             ends = pa.array(np.cumsum([0, *n_links]), pa.int32())
