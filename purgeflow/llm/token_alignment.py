@@ -14,8 +14,8 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +30,7 @@ from purgeflow.llm.piece_encoder import tokenizer_path
 from purgeflow.session import new_run_dir
 
 # Pieces a worker remembers (about 400 bytes each), those it met last.
-MAX_PIECES = 240_000
+MAX_PIECES = 200_000
 # Distinct id pairs whose counts may go to every task (16 bytes each). More are joined instead.
 MAX_SHARED_PAIRS = 4_000_000
 SLICE_BYTES = 2_000_000   # text aligned at once; what is built for it takes several times as much
@@ -47,7 +47,7 @@ _ALIGNED = ("row long, doc_id long, n_a long, n_b long, n_groups long, groups st
 
 def coalesce_intervals(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The group of each interval: groups are runs of intervals that no common boundary divides."""
-    order = np.lexsort((ends, starts))
+    order = np.lexsort((starts,))
     reach = np.maximum.accumulate(ends[order])
     group = np.zeros(len(order), np.int64)
     group[order[1:]] = np.cumsum(starts[order][1:] >= reach[:-1])
@@ -56,7 +56,8 @@ def coalesce_intervals(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def overlapping_pairs(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All pairs of overlapping tokens, given both sides' ends over the same bytes, and whether the two end together."""
-    cuts = np.union1d(ends_a, ends_b)
+    cuts = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")   # both are in order, so this merges them
+    cuts = cuts[np.append(np.diff(cuts) > 0, True)[:len(cuts)]]
     a, b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
     return a, b, ends_a[a] == ends_b[b]
 
@@ -98,6 +99,13 @@ class Aligner:
         self.sizes = [np.array([len(x) for x in own], np.int64) for own in (self.bytes_a, self.bytes_b)]
         # Every id in writing with the sign after it: before a token of the same side, of the other side, of a new group.
         self.written = [b"%d%c" % (i, sign) for sign in b",|;" for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
+        # Closing marks that neither tokenizer ever joins to the letter before them: a word is aligned once, with and without.
+        joined = {y for i in range(self.b.get_piece_size()) for x, y in pairwise(self.b.id_to_piece(i)) if x.isalpha()}
+        self.marks = {}
+        for mark in set(".,;:!?") - joined:
+            a, b = spelt[mark.encode()], self.b.piece_to_id(mark)
+            if self.bytes_b[b] == mark.encode():
+                self.marks[mark] = Piece(b"%d|%d;" % (a, b), np.array([a, b], "<i4").tobytes(), 1, 1)
         self.known: dict[str, Piece] = {}
         self.earlier: dict[str, Piece] = {}
 
@@ -145,18 +153,27 @@ class Aligner:
             self.known[piece] = Piece(b"".join(written[a + b:to_a + to_b]), links[8 * g:8 * to_g], to_a - a, to_b - b)
             a, b, g = to_a, to_b, to_g
 
-    def _pieces(self, keys: list[str]) -> list[Piece]:
-        if len(self.known) > MAX_PIECES // 2:
-            self.earlier, self.known = self.known, {}
+    def _unknown(self, keys: Iterable[str]) -> set[str]:
         new = set(keys).difference(self.known)
         again = new.intersection(self.earlier)
         self.known.update((k, self.earlier[k]) for k in again)
-        new = sorted(new - again)
+        return new - again
+
+    def _pieces(self, keys: list[str]) -> list[Piece]:
+        if len(self.known) > MAX_PIECES // 2:
+            self.earlier, self.known = self.known, {}
+        new = self._unknown(keys)
+        marked = [k for k in new if k[-1:] in self.marks and k[:-1].isalpha()]
+        new = sorted(self._unknown(new.difference(marked).union(k[:-1] for k in marked)))
         other = [k for k in new if not _PLAIN.fullmatch(k)]
         plain = sorted(set(new).difference(other)) if other else new
         runs = [plain[i:i + 500] for i in range(0, len(plain), 500)] + [[k] for k in other]
         for i in range(0, len(runs), 100):
             self._learn(runs[i:i + 100])
+        for k in marked:
+            word, mark = self.known[k[:-1]], self.marks[k[-1]]
+            self.known[k] = word if word is _UNSPELT else Piece(
+                word.groups + mark.groups, word.links + mark.links, word.n_a + mark.n_a, word.n_b + mark.n_b)
         return [self.known[k] for k in keys]
 
     def align(self, texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

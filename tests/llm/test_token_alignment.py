@@ -21,7 +21,7 @@ SCHEMA = "doc_id long, text string, row string, groups string"   # the last two
 def odd_texts(n=250):
     rng = random.Random(9)
     signs = [" ", " ", " ", "\n", "\t", ".", "'s", "é", "ß", "中", "1", "a", "The", "word", "unusually", "<|endoftext|>", "</s>", "́", " "]
-    return ["", " ", "  ", "a  b", "▁", "a ▁b", "<0x0A>", "x" * 2000, "\x00", "plain words here",
+    return ["", " ", "  ", "a  b", "▁", "a ▁b", "<0x0A>", "x" * 2000, "\x00", "plain words here", "Words, with marks: here. And é! why? so; on,, ß.",
             *("".join(rng.choices(signs, k=rng.randrange(60))) for _ in range(n))]
 
 
