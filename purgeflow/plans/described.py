@@ -17,9 +17,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from purgeflow.functions.keys import cast_key
 from purgeflow.operators.keysets import KEY, KeySet, anti_join, semi_join
 from purgeflow.operators.updates import mark_matches
+from purgeflow.plans.spec import PURGE_STEPS
 from purgeflow.session import new_run_dir
 from purgeflow.sources.snapshot import input_files, refuse_overlap, write_and_read
 from purgeflow.sources.tables import join_path, read_folder
@@ -27,10 +30,13 @@ from purgeflow.sources.tables import join_path, read_folder
 
 @dataclass(frozen=True)
 class Keys:
-    """The distinct non-NULL values of ``column`` in ``table``.
+    """The distinct non-NULL values of ``column`` in ``table``; of a list, those of each element.
 
     ``where`` is an SQL condition on the rows; ``within`` is (column, earlier key set)
-    that a row must match; ``without`` names an earlier key set whose keys are left out.
+    that a row must match; ``without`` names an earlier key set whose keys are left out, ``also``
+    one whose keys are added. ``text`` says that the keys are integers held as text; one in scope
+    that isn't fails the purge. ``stored`` keys are fixed before any step runs; this matters only
+    to a purge that runs step by step, where others are looked up at their step's turn.
     """
 
     name: str
@@ -39,6 +45,13 @@ class Keys:
     where: str | None = None
     within: tuple[str, str] | None = None
     without: str | None = None
+    also: str | None = None
+    text: bool = False
+    stored: bool = False
+
+    def uses(self) -> set[str]:
+        """The earlier key sets that this one is made from."""
+        return {n for n in (self.within and self.within[1], self.without, self.also) if n}
 
 
 @dataclass(frozen=True)
@@ -72,21 +85,30 @@ class Purge:
         for k in self.keys:
             if k.name in known or k.table not in tables:
                 raise ValueError(f"key set {k.name!r} is repeated or reads an unknown table")
-            if missing := {n for n in (k.within and k.within[1], k.without) if n} - known:
+            if missing := k.uses() - known:
                 raise ValueError(f"key set {k.name!r} uses {sorted(missing)} before they are defined")
             known.add(k.name)
         if missing := {s.keys for s in self.steps} - known:
             raise ValueError(f"steps use unknown key sets {sorted(missing)}")
 
 
-def resolve_keys(tables: Mapping[str, DataFrame], purge: Purge, store: str) -> dict[str, KeySet]:
-    """Write every key set of the description once, in its order, and count it on the way."""
-    sets: dict[str, KeySet] = {}
+def resolve_keys(tables: Mapping[str, DataFrame], purge: Purge, store: str, known: Mapping[str, KeySet] | None = None) -> dict[str, KeySet]:
+    """Write every key set of the description once, in its order, and count it on the way. ``known`` sets stay as they are."""
+    sets: dict[str, KeySet] = dict(known or {})
     for k in purge.keys:
+        if k.name in sets:
+            continue
         rows = tables[k.table].where(k.where) if k.where else tables[k.table]
         if k.within:
             rows = semi_join(rows, k.within[0], sets[k.within[1]])
-        found = rows.select(F.col(k.column).alias(KEY)).where(F.col(KEY).isNotNull()).distinct()
+        found = rows.select(F.col(k.column).alias(KEY))
+        if isinstance(found.schema[KEY].dataType, T.ArrayType):
+            found = found.select(F.explode(KEY).alias(KEY))
+        if k.text:
+            found = cast_key(write_and_read(found, join_path(store, f"{k.name}_as_text")), KEY)
+        if k.also:
+            found = found.union(sets[k.also].df)
+        found = found.where(F.col(KEY).isNotNull()).distinct()
         if k.without:
             found = anti_join(found, KEY, sets[k.without])
         seen = Observation()
@@ -108,6 +130,13 @@ def mark_changes(df: DataFrame, steps: list[Change], sets: Mapping[str, KeySet])
     return marked.select(*df.columns, *[flag.alias(name) for name, flag in flags.items()])
 
 
+def changed_rows(marked: DataFrame, steps: list[Change], columns: list[str]) -> DataFrame:
+    """What is left of a table whose rows ``mark_changes`` marked: deleted rows gone, detached references NULL."""
+    detached = {s.column for s in steps if s.detach}
+    return marked.where(~F.col("__removed")).select(
+        *[F.when(~F.col(f"__detach_{c}"), F.col(c)).alias(c) if c in detached else F.col(c) for c in columns])
+
+
 def run_described_purge(tables: Mapping[str, DataFrame], purge: Purge, run_dir: str,
                         row_ids: Mapping[str, str]) -> tuple[dict[str, DataFrame], DataFrame]:
     """Write every table as it stands after the purge, and a log of changed rows beside them.
@@ -128,9 +157,7 @@ def run_described_purge(tables: Mapping[str, DataFrame], purge: Purge, run_dir:
             continue
         marked = mark_changes(df, steps, sets)
         detached = {s.column for s in steps if s.detach}
-        kept = marked.where(~F.col("__removed")).select(
-            *[F.when(~F.col(f"__detach_{c}"), F.col(c)).alias(c) if c in detached else F.col(c) for c in df.columns])
-        written[name] = write_and_read(kept, dest)
+        written[name] = write_and_read(changed_rows(marked, steps, df.columns), dest)
         action = F.when(F.col("__removed"), "removed")
         for c in detached:
             action = action.when(F.col(f"__detach_{c}"), "detached")
@@ -142,6 +169,25 @@ def run_described_purge(tables: Mapping[str, DataFrame], purge: Purge, run_dir:
     return written, write_and_read(log, join_path(run_dir, "changed_rows"))
 
 
+# The vendor purge. ``worklist`` is the resolved list as a table.
+VENDOR_PURGE = Purge(
+    keys=(
+        Keys("vendors", "worklist", "covid", stored=True),
+        Keys("mailing", "worklist", "mailingaddress_id", stored=True),
+        Keys("designated", "worklist", "designatedaddress_id", stored=True),
+        Keys("groups", "worklist", "covgid", where="covgtodelete", stored=True),
+        Keys("collections", "vendor_group", "vendorownercollection_id", within=("id", "groups"), stored=True),
+        Keys("owners", "vendor_owner", "id", within=("vendorownercollection_id", "collections")),
+        Keys("owner_subjects", "monitor_subject", "id", within=("vendorowner_id", "owners"), stored=True),
+        Keys("vendor_services", "worklist", "monitorservice_id", where="covgtodelete", stored=True),
+        Keys("services", "monitor_service", "id", within=("monitorsubject_id", "owner_subjects"), also="vendor_services", stored=True),
+        Keys("responses", "service_request", "logs.response_id", within=("monitorservice_id", "services")),
+        Keys("blobs", "file_entity", "streamid", within=("id", "responses"), text=True),
+    ),
+    steps=tuple(Change(s.table, s.column, s.keyset) for s in PURGE_STEPS),
+    retain=("worklist", "vendor_owner"),
+)
+
 # Customers without an order since 2001 go, with their unfinished orders and these orders'
 # line items; finished orders stay for the books, without their customer.
 INACTIVE_CUSTOMERS = Purge(

@@ -11,6 +11,7 @@ from purgeflow.operators.keysets import (Hop, distinct_keys, keyset_append, orde
 from purgeflow.plans.context import open_purge
 from purgeflow.plans.spec import KEYSET_NAMES
 from purgeflow.session import new_run_dir
+from purgeflow.sources.snapshot import write_and_read
 from purgeflow.sources.tables import join_path
 
 SCOPE_TABLES = ("client_vendor", "vendor_group", "vendor_owner", "monitor_subject", "monitor_service",
@@ -90,6 +91,7 @@ def response_blob_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(id, stream_key) of purged response files; fails on a malformed in-scope blob id."""
     p = open_purge(spark, tables_dir, SCOPE_TABLES)
     files = semi_join(p.tables["file_entity"], "id", p.scope.keyset("responses")).select("id", "streamid")
+    files = write_and_read(files, new_run_dir(spark, "files-in-scope"))   # found once, then checked and cast
     return cast_key(files, "streamid", "stream_key", "id").select("id", "stream_key")
 
 

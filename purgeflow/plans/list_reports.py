@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from purgeflow.operators.keysets import anti_join
+from purgeflow.operators.near_keys import one_edit_apart
 from purgeflow.plans.spec import DEFAULT_SPEC
 from purgeflow.plans.worklist import (build_worklist, eligible_vendor_predicate, initial_worklist,
                                       resolve_worklist)
@@ -95,3 +97,18 @@ def approx_distinct_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct non-NULL numbers of a list (HyperLogLog++, 0.5% relative error)."""
     pl = read_folder(spark, tables_dir, ["purge_list"])["purge_list"]
     return pl.agg(F.approx_count_distinct("vendornumber", rsd=0.005).cast("double").alias("est_distinct"))
+
+
+def suggested_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(line_no, vendornumber, suggestion): eligible numbers one typing error away from a list line that resolves to none.
+
+    Numbers are compared as they are: case, spaces and leading zeros count. Repeated lines
+    each get their suggestions; only distinct numbers are compared.
+    """
+    t = read_folder(spark, tables_dir, ["purge_list", "client_vendor"])
+    cv = t["client_vendor"]
+    eligible = cv.where(eligible_vendor_predicate(cv, DEFAULT_SPEC)).select("vendornumber")
+    missing = anti_join(t["purge_list"].where(F.col("vendornumber").isNotNull()), "vendornumber", eligible)
+    near = one_edit_apart(missing.select("vendornumber"), eligible)
+    return (missing.join(near, F.col("vendornumber") == F.col("a"))
+            .select("line_no", "vendornumber", F.col("b").alias("suggestion")))

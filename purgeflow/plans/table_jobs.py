@@ -11,7 +11,7 @@ from purgeflow.operators.keysets import Hop, semi_join
 from purgeflow.operators.updates import detach_set_null
 from purgeflow.plans.context import open_purge
 from purgeflow.session import new_run_dir
-from purgeflow.sources.snapshot import snapshot_write
+from purgeflow.sources.snapshot import snapshot_write, write_and_read
 from purgeflow.sources.tables import join_path
 
 SERVICE_TABLES = ["vendor_group", "vendor_owner", "monitor_subject", "monitor_service"]
@@ -66,7 +66,8 @@ def groups_after_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def blobs_after_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """file_stream without the blobs of purged response files (ids held as text)."""
     p = open_purge(spark, tables_dir, SERVICE_TABLES + ["service_request", "file_entity", "file_stream"])
-    in_scope = semi_join(p.tables["file_entity"], "id", p.scope.keyset("responses"))
+    in_scope = semi_join(p.tables["file_entity"], "id", p.scope.keyset("responses")).select("id", "streamid")
+    in_scope = write_and_read(in_scope, new_run_dir(spark, "files-in-scope"))   # found once, then checked and cast
     return delete_by_cast_key(p.tables["file_stream"], "streamid", in_scope, "streamid", "id").select(
         "streamid", "stored_at")
 
