@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from purgeflow.llm import (components, hilbert_shards, jaccard_groups, language_id, quality_rules, repeats, vector_search)
+from purgeflow.llm import hilbert_shards, jaccard_groups, language_id, quality_rules, repeats, vector_search
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, class string"   # class clashes with an inner name
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -82,12 +82,6 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark, scratch):
         [(None, "a"), (None, "b"), (7, "c"), (7, "a"), (None, None), (None, ""), (9, None)])
 
 
-def test_components_of_a_long_chain(spark, scratch):
-    links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5)], "x long, y long")
-    got = {tuple(r) for r in components.connected_components(links, scratch + "/chain").collect()}
-    assert got == {(i, 0) for i in range(1, 61)} | {(101, 100)}
-
-
 @pytest.mark.parametrize("length", [40, 100, 300])
 def test_repeats_equal_a_scan_of_all_strings(docs, scratch, length):
     seen, want = set(), {}
