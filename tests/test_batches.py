@@ -6,6 +6,7 @@ import pytest
 
 import tiny
 from helpers import duck
+from purgeflow.operators.components import connected_components
 from purgeflow.plans import reference_sql as R
 from purgeflow.plans.batches import archive_batches, independent_purge_batches, purge_batches, undo_batches
 from purgeflow.plans.cascade import cascade_purge, row_ids
@@ -84,3 +85,9 @@ def test_batches_run_and_undone_alone(spark, scratch):
     others = worklist.join(vendors.where("batch NOT IN (1, 6)"), worklist.covid == vendors.vendor, "left_semi")
     assert content(undo_batches(whole, archive, [1, 6])) == content(cascade_purge(tables, resolve_scope(tables, others, scratch + "/others")))
     assert content(undo_batches(whole, archive, batch.values())) == content(tables)
+
+
+def test_components_of_a_long_chain(spark, scratch):
+    links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5)], "x long, y long")
+    got = {tuple(r) for r in connected_components(links, scratch + "/chain").collect()}
+    assert got == {(i, 0) for i in range(1, 61)} | {(101, 100)}
