@@ -1,4 +1,4 @@
-"""Batches of a purge against a plain search that purges each vendor alone."""
+"""Batches of a purge, and what each vendor gets credit for, against a plain search that purges each vendor alone."""
 
 from collections import Counter, defaultdict
 
@@ -10,21 +10,29 @@ from purgeflow.operators.components import connected_components
 from purgeflow.plans import reference_sql as R
 from purgeflow.plans.batches import archive_batches, independent_purge_batches, purge_batches, undo_batches
 from purgeflow.plans.cascade import cascade_purge, row_ids
+from purgeflow.plans.erasure_report import per_vendor_erasure
 from purgeflow.plans.scope import resolve_scope
 from purgeflow.plans.worklist import build_worklist
 from purgeflow.sources.snapshot import write_and_read, write_together
 from purgeflow.sources.tables import PURGE_TABLES
 
 
-def plain_batches(con):
-    """Purge each vendor of the worklist alone, then merge vendors with a row in common."""
-    con.execute("CREATE TEMP TABLE fixed_list AS " + R.PURGE_WORKLIST_SQL)
+def purged_alone(con, through_owners=True):
+    """Each vendor of the worklist with the rows that purging it alone removes, repeated rows each time."""
+    con.execute("CREATE OR REPLACE TEMP TABLE fixed_list AS " + R.PURGE_WORKLIST_SQL)
     head, tail = R.SCOPE_PREFIX.split("wl AS (", 1)
     one = f"{head}wl AS (SELECT * FROM fixed_list WHERE covid = $1),\nks_vendors AS ({tail.split('ks_vendors AS (', 1)[1]}"
+    if not through_owners:
+        one = one.replace("AND vendorownercollection_id IS NOT NULL)", "AND false)")
+    return {vendor: Counter(con.execute(one + "SELECT tbl, row_id FROM removed", [vendor]).fetchall())
+            for vendor, in con.execute("SELECT DISTINCT covid FROM fixed_list WHERE covid IS NOT NULL").fetchall()}
+
+
+def plain_batches(con):
+    """Purge each vendor alone, then merge vendors with a row in common."""
     rows, owners, batch = Counter(), defaultdict(set), {}
-    for vendor, in con.execute("SELECT DISTINCT covid FROM fixed_list WHERE covid IS NOT NULL").fetchall():
+    for vendor, mine in purged_alone(con).items():
         batch[vendor] = vendor
-        mine = Counter(con.execute(one + "SELECT tbl, row_id FROM removed", [vendor]).fetchall())
         rows |= mine
         for row in mine:
             owners[row].add(vendor)
@@ -46,6 +54,20 @@ def test_batches_equal_purging_each_vendor_alone(spark, scratch, sf001, name):
     assert Counter(map(tuple, independent_purge_batches(spark, folder).collect())) == want
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd", "tiny"])
+def test_each_vendor_gets_credit_for_all_its_rows(spark, scratch, sf001, name):
+    folder = tiny.build(spark, scratch + "/in") if name == "tiny" else sf001.replace("sf0.01", name)
+    con = duck(folder, "/*.parquet" if name == "tiny" else "")
+    rest, want = Counter(con.execute(R.SCOPE_PREFIX + "SELECT tbl, row_id FROM removed").fetchall()), Counter()
+    for vendor, mine in purged_alone(con, through_owners=False).items():
+        for (tbl, row_id), n in mine.items():
+            want[vendor, tbl] += n
+            rest.pop((tbl, row_id), None)
+    for (tbl, _), n in rest.items():
+        want[None, tbl] += n
+    assert {(r.vendor_id, r.tbl): r.rows_removed for r in per_vendor_erasure(spark, folder).collect()} == want
+
+
 def shared_everything(spark, folder):
     """Made-up vendors 1 to 9 of flagged groups, joined in different ways; see the test below."""
     number = lambda i: f"N{i}"

@@ -126,7 +126,7 @@ def test_per_vendor_erasure(spark, tiny_dir, scratch):
     from purgeflow.plans.erasure_report import erasure_by_vendor
     p = _purge(spark, tiny_dir, store=scratch + "/scope")
     got = {(r["vendor_id"], r["tbl"]): r["rows_removed"]
-           for r in erasure_by_vendor(p.tables, p.scope, p.scope.worklist).collect()}
+           for r in erasure_by_vendor(p.tables, p.scope, p.scope.worklist, scratch + "/credits").collect()}
     assert got == {
         (1, "client_vendor"): 1, (1, "address"): 2, (1, "vendor_group"): 1, (1, "compliance_event"): 1,
         (1, "monitor_subject"): 2, (1, "monitor_service"): 1, (1, "monitor_record"): 2,
