@@ -15,7 +15,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purgeflow.operators.keysets import anti_join, semi_join
+from purgeflow.operators.keysets import semi_join
 from purgeflow.plans.audit import REFERENCES, find_orphans, reference_values
 from purgeflow.plans.cascade import STEP_COL, annotate_steps, cascade_purge
 from purgeflow.plans.cascade_jobs import frozen_purge
@@ -31,29 +31,15 @@ NEVER_REMOVED = ("vendor_owner",)
 def orphan_sweep(spark: SparkSession, tables: Mapping[str, DataFrame], work_dir: str) -> DataFrame:
     """Remove rows with a broken reference, round after round, until none is left.
 
-    Returns (tbl, row_id, round) for every removed row; repeated rows each time.
-    Only tables that lose rows in a round are rewritten for the next one.
+    Returns (tbl, row_id, round) for every removed row; repeated rows each time. Only the
+    first round checks all references: a later one can only break those to rows that the
+    round before removed, so these are followed.
     """
-    current = dict(tables)
-    removed = []
-    for rnd in count(1):   # every round removes a row, so this ends
-        orphans = find_orphans(current).where(~F.col("tbl").isin(*NEVER_REMOVED))
-        path = join_path(work_dir, f"round={rnd}", "orphans")
-        bad = write_and_read(orphans.select("tbl", "row_id").distinct(), path)
-        per_table = {r["tbl"]: r["n"] for r in bad.groupBy("tbl").agg(F.count(F.lit(1)).alias("n")).collect()}
-        if not per_table:
-            break
-        for t in per_table:
-            ids = bad.where(F.col("tbl") == t).select(F.col("row_id").alias("k"))
-            rid = ROW_ID[t]
-            gone = semi_join(current[t], rid, ids, "k").select(
-                F.lit(t).alias("tbl"), F.col(rid).cast("bigint").alias("row_id"), F.lit(rnd).alias("round"))
-            removed.append(write_and_read(gone, join_path(work_dir, f"round={rnd}", "removed", t)))
-            kept_path = join_path(work_dir, f"round={rnd}", "tables", t)
-            current[t] = write_and_read(anti_join(current[t], rid, ids, "k"), kept_path)
-    if not removed:
-        return spark.createDataFrame([], "tbl string, row_id bigint, round int")
-    return _union(removed).select("tbl", "row_id", F.col("round").cast("int"))
+    orphans = find_orphans(tables).where(~F.col("tbl").isin(*NEVER_REMOVED)).select("tbl", "row_id").distinct()
+    first = write_and_read(orphans, join_path(work_dir, "first"))
+    later = reference_closure(spark, tables, first, join_path(work_dir, "later"))
+    removed = _each_copy(tables, first.withColumn("depth", F.lit(0))).unionByName(later)
+    return removed.select("tbl", "row_id", (F.col("depth") + 1).alias("round"))
 
 
 def reference_closure(spark: SparkSession, tables: Mapping[str, DataFrame], seeds: DataFrame,
@@ -93,8 +79,11 @@ def reference_closure(spark: SparkSession, tables: Mapping[str, DataFrame], seed
         frontier = new
     if not out:
         return spark.createDataFrame([], "tbl string, row_id bigint, depth int")
-    ids = _union(out)
-    # Repeated rows (identical copies sharing a row id) appear once per copy.
+    return _each_copy(tables, _union(out))
+
+
+def _each_copy(tables: Mapping[str, DataFrame], ids: DataFrame) -> DataFrame:
+    """(tbl, row_id, depth) once per row of the tables: copies that share a row id each appear."""
     parts = []
     for t in SNAPSHOT_TABLES:
         if t in NEVER_REMOVED:
