@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purgeflow.operators.keysets import semi_join
+from purgeflow.operators.keysets import anti_join, semi_join
 from purgeflow.operators.updates import mark_matches
 from purgeflow.plans.audit import REFERENCES, Reference, reference_values
 from purgeflow.plans.cascade import STEP_COL, annotate_steps, cascade_purge, row_ids, sequential_purge, steps_of
@@ -31,6 +31,12 @@ PARTS_OF_SERVICES_AND_GROUPS = tuple(r for r in REFERENCES if r.target in ("moni
                                      and r.table in ("monitor_record", "service_request", "compliance_event"))
 PARTS = PARTS_OF_SERVICES_AND_GROUPS + tuple(r for r in REFERENCES if r.table in ("monitor_subject", "monitor_service"))
 ROOTS = ("client_vendor", "vendor_group", "vendor_owner")
+# Rows of the largest tables: nothing refers to them and they refer to one row, so they are of use exactly if that is.
+END_TABLES = ("monitor_record", "compliance_event")
+ENDS = tuple(r for r in PARTS if r.table in END_TABLES)
+# What a search from all roots follows: other references lead from ENDS or to a root.
+INNER_REFERENCES = tuple(r for r in REFERENCES if r.table not in END_TABLES and r.target not in ROOTS)
+INNER_PARTS = tuple(r for r in PARTS if r not in ENDS)
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -132,18 +138,44 @@ def _marked(rows: DataFrame, among: DataFrame, name: str) -> DataFrame:
 
 
 def reachable(tables: Mapping[str, DataFrame], work_dir: str) -> DataFrame:
-    """(tbl, row_id) of every row that a vendor, group or owner leads to, those included."""
-    return spread(tables, row_ids(tables, ROOTS), work_dir, parts=PARTS)
+    """(tbl, row_id) of every row that a vendor, group or owner leads to, those included, but none of ``ENDS``."""
+    return spread(tables, row_ids(tables, ROOTS), work_dir, INNER_REFERENCES, INNER_PARTS)
+
+
+def reachable_only_before(before: Mapping[str, DataFrame], reached: DataFrame, work_dir: str) -> DataFrame:
+    """What ``reachable`` finds in ``before`` beyond ``reached``, all that it finds in some of these rows.
+
+    The search goes on from there among the other rows, usually few.
+    """
+    names = [t for t in before if t not in END_TABLES]
+    rest = write_together({t: anti_join(before[t], ROW_ID[t], _ids(reached, t)) for t in names}, join_path(work_dir, "rest"))
+    start = [row_ids(rest, ROOTS)]
+    for ref in INNER_REFERENCES:
+        values = semi_join(reference_values(before[ref.table], ref), "ref_id", rest[ref.target], ref.target_col)
+        start.append(_named(ref.target, anti_join(values.where("row_id IS NOT NULL"), "row_id", rest[ref.table], ROW_ID[ref.table]).select("ref_id")))
+    for ref in INNER_PARTS:
+        start.append(_named(ref.table, semi_join(reference_values(rest[ref.table], ref), "ref_id", _ids(reached, ref.target))))
+    return spread(rest, _union(start), work_dir, INNER_REFERENCES, INNER_PARTS)
 
 
 def unreachable_after(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], work_dir: str) -> DataFrame:
     """(tbl, row_id, stranded) of the rows of ``after`` that nothing leads to; ``stranded`` if something did ``before``.
 
-    Repeated rows appear each time.
+    ``after`` holds rows of ``before`` only. Repeated rows appear each time.
     """
-    lost = write_and_read(anti_join_pair(row_ids(after, [t for t in after if t not in ROOTS]), reachable(after, join_path(work_dir, "after"))),
-                          join_path(work_dir, "lost"))
-    return _marked(lost, reachable(before, join_path(work_dir, "before")), "stranded")
+    reached = reachable(after, join_path(work_dir, "after"))
+    # Each row comes with the one that decides whether it is reached: itself or, for ENDS, the row it refers to.
+    inner = anti_join_pair(row_ids(after, [t for t in after if t not in ROOTS and t not in END_TABLES]), reached)
+    lost = [inner.select("tbl", "row_id", F.col("tbl").alias("by_tbl"), F.col("row_id").alias("by_id"))]
+    for ref in ENDS:
+        rows = after[ref.table].select(
+            F.lit(ref.table).alias("tbl"), F.col(ROW_ID[ref.table]).cast("bigint").alias("row_id"),
+            F.lit(ref.target).alias("by_tbl"), F.col(ref.column).cast("bigint").alias("by_id"))
+        lost.append(anti_join(rows, "by_id", _ids(reached, ref.target)))
+    found = write_and_read(_union(lost), join_path(work_dir, "lost"))
+    earlier = reachable_only_before(before, reached, join_path(work_dir, "before")) \
+        .select(F.col("tbl").alias("by_tbl"), F.col("row_id").alias("by_id"), F.lit(True).alias("stranded"))
+    return found.join(earlier, ["by_tbl", "by_id"], "left").select("tbl", "row_id", F.coalesce("stranded", F.lit(False)).alias("stranded"))
 
 
 def unreachable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

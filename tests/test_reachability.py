@@ -95,3 +95,15 @@ def test_the_sparing_snapshot_breaks_no_reference(spark, sf001, scratch):
     assert spared.count() > 0
     assert sum(t.count() for t in after.values()) == sum(p.tables[t].count() for t in after) - removed.count() \
         + removed.join(spared, ["tbl", "row_id"], "left_semi").count()
+
+
+def test_the_search_goes_on_from_what_an_earlier_one_reached(spark, scratch):
+    folder = tiny.build(spark, scratch + "/in")
+    before = {t: spark.read.parquet(f"{folder}/{t}.parquet") for t in SNAPSHOT_TABLES}
+    after = before | {"vendor_group": before["vendor_group"].limit(0), "client_vendor": before["client_vendor"].where("id % 2 = 0")}
+    rows = lambda df: Counter(map(tuple, df.collect()))
+    reached = reach.reachable(after, scratch + "/after")
+    more = rows(reach.reachable_only_before(before, reached, scratch + "/more"))
+    assert more and not more & rows(reached)
+    assert more + rows(reached) == rows(reach.reachable(before, scratch + "/before"))
+    assert not {t for t, _ in more + rows(reached)} & set(reach.END_TABLES)   # the largest tables are looked up once, at the end
