@@ -44,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack all documents into windows of 4,096 tokens."""
-    return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"), end_id=2)
+    return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"), end_id=2, slice_bytes=1_000_000)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

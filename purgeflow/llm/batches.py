@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,11 +20,19 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def give_back_memory() -> None:
+    """Return what this process has freed to the system: Arrow and the C library otherwise keep it for later."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)   # glibc has it, other C libraries may not
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``size`` bytes of text; a longer text comes alone.
 
-    After the last one, memory that Arrow no longer needs goes back, as workers outlive their tasks.
+    After the last one, memory no longer needed goes back, as workers outlive their tasks.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -33,4 +42,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
-    pa.default_memory_pool().release_unused()
+    give_back_memory()

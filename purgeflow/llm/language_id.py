@@ -27,6 +27,7 @@ from purgeflow.llm.batches import slices, texts_of
 SAMPLE_DOCS = 32     # labelled documents per language that are learned from
 SAMPLE_CHARS = 1_000  # characters taken from each of them
 SEGMENT = 256        # bytes parsed in one go; longer texts are parsed in such segments
+PARSED_BYTES = 1_000_000  # text parsed in step; it bounds the memory a task takes
 SPELLED_BITS = 8     # cost of a byte that a language's labelled text lacks, beside its phrase
 _NEW = np.int32(1 << 30)
 
@@ -185,7 +186,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size=PARSED_BYTES):
             names, scores = predict_texts(shared.value, part.column("text"))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)],
                                              ["doc_id", "lang_pred", "score"])
@@ -203,7 +204,7 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size=PARSED_BYTES):
             names, _ = predict_texts(shared.value, pc.fill_null(part.column("text"), ""))
             at = part.schema.get_field_index("lang")
             yield part.set_column(at, part.schema.field(at), pa.array(names, part.schema.field(at).type)) \

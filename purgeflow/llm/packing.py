@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from purgeflow.llm.batches import slices, texts_of
+from purgeflow.llm.batches import SLICE_BYTES, slices, texts_of
 from purgeflow.llm.piece_encoder import library_encoder, tokenizer_path
 
 WINDOW = 4096
@@ -83,14 +83,16 @@ PIECES = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
 PIECES_DDL = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long"
 
 
-def pack_documents(docs: DataFrame, path: str, end_id: int, size: int = WINDOW, checksum: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, path: str, end_id: int, size: int = WINDOW, checksum: bool = False,
+                   slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Encode every text with the tokenizer file ``path``, add ``end_id``, and pack all ids into windows.
 
     One row per piece: doc_id, start (the document's ids before it), length, doc_tokens,
     sequence_id, offset (in the sequence), and ids (binary) or, with ``checksum``, their
     crc32 as ids_crc32. A NULL or empty text is its end id alone; repeated rows are
     packed as often as they come; an empty table gives no rows. Sequence ids are unique,
-    not gapless. Each task packs its own documents in the order it reads them.
+    not gapless. Each task packs its own documents in the order it reads them. It encodes
+    about ``slice_bytes`` of text at once; fewer take less memory and more time.
     """
     end = np.array([end_id], "<u4").tobytes()
     last = ("ids_crc32", pa.int64(), "long") if checksum else ("ids", pa.binary(), "binary")
@@ -117,7 +119,7 @@ def pack_documents(docs: DataFrame, path: str, end_id: int, size: int = WINDOW,
                                               [*PIECES, last[0]])
 
         number = 0
-        for part in slices(batches):
+        for part in slices(batches, size=slice_bytes):
             done = []
             for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist())):
                 held[number] = doc_id, ids + end, 0
