@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from purgeflow.llm.batches import slices, texts_of
-from purgeflow.llm.piece_encoder import PieceEncoder, tokenizer_path
+from purgeflow.llm.piece_encoder import PieceEncoder, byte_characters, tokenizer_path
 
 # How the byte-level vocabulary splits text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -28,16 +28,6 @@ MAX_WORDS = 300_000
 MAX_PAIRS = 1_000_000
 
 
-def byte_characters() -> dict[str, int]:
-    """The character that stands for each byte in a byte-level vocabulary file.
-
-    Printable bytes stand for themselves; the others, in order, for the characters from 256 on.
-    """
-    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class BytePairCodec:
     """A byte-level tokenizer file as merge rules; tokens are numbered by merge order inside."""
 

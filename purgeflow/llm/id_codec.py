@@ -1,11 +1,14 @@
 """Lossless files of token ids: an adaptive context-mixing range coder in independent blocks.
 
 Three predictions are mixed for each id: the id that last followed the previous two ids
-(order 2), the one that last followed the previous id (order 1), and how often each group
-of 256 neighbouring ids has come so far (order 0). How often a prediction of a given
-standing was right sets its share of the coding range; where two agree, their shares add.
+(order 2), the one that last followed the previous id (order 1), and how often each id
+has come so far (order 0). How often predictions of a given standing were right sets
+their shares of the coding range; two that agree have a standing of their own.
+
 Every block starts afresh and holds its own checksum, so blocks decode alone and in any
-order. All blocks of a run are coded in step, one id of each at a time, as numpy vectors.
+order. A block is cut into lanes that are coded in step, one id of each at a time, as
+numpy vectors. Lanes share one model, which learns anew from all ids so far whenever
+there are four times as many.
 """
 
 from __future__ import annotations
@@ -14,193 +17,195 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 2_048
+BLOCK_IDS = 1 << 21
 MAX_ID = 65_535
 
-_BITS1, _BITS2 = 9, 11   # slots of the two prediction tables, per block
-_STANDING = 8            # levels of a slot's standing: how often in a row it was right
-_RATE = 4                # speed at which a standing's share follows what happens
-_RENEW = 64              # ids between two renewals of the order-0 shares
-_FULL = np.uint64(1 << 32)
-_LOW = np.uint64((1 << 32) - 1)
+_LANES = 4_096           # most lanes of a block
+_LANE_IDS = 128          # ids a lane has at least, if the block has as many
+_LEARN = (1, 4, 16, 64)  # ids of each lane after which the model learns
+_BITS2 = 17              # slots of the order-2 table
+_SHARE, _SLOT = 12, 20   # bits of a share of the range, and of an id's part within order 0
+_ROWS = 2                # steps modelled at once when coding
 _W = np.uint64(32)
+_FULL = np.uint64(1 << 32)
+
+
+def _after_two(before1: np.ndarray, before2: np.ndarray) -> np.ndarray:
+    """The order-2 slot of two previous ids."""
+    return (before2 * 40_503 ^ before1) & (1 << _BITS2) - 1
+
+
+def _followers(context: np.ndarray, ids: np.ndarray, slots: int) -> np.ndarray:
+    """For each context the id that followed last, and in the lowest four bits its standing: how often it did."""
+    last = np.zeros(slots, np.int64)
+    last[context] = ids
+    seen = np.bincount(context, minlength=slots)
+    right = np.bincount(context[last.take(context) == ids], minlength=slots)
+    return (last << 4 | right * 15 // (seen + 1)).astype(np.int32)
 
 
 class _Model:
-    """Predictions of all blocks; coder and decoder keep it in the same state."""
-
-    def __init__(self, blocks: int):
-        self.at1 = np.arange(blocks, dtype=np.int64) << _BITS1
-        self.at2 = np.arange(blocks, dtype=np.int64) << _BITS2
-        self.at_standing = np.arange(blocks, dtype=np.int64) * _STANDING
-        # Each slot holds an id and, in its lowest three bits, the prediction's standing.
-        self.next1, self.next2 = np.zeros(blocks << _BITS1, np.int32), np.zeros(blocks << _BITS2, np.int32)
-        start = np.tile(np.linspace(6_000, 52_000, _STANDING).astype(np.int64), blocks)
-        self.share1, self.share2 = start.copy(), start.copy()
-        self.seen = np.full((blocks, 256), 1, np.int64)
-        self.before1, self.before2 = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
-        self.step = 0
-
-    def predict(self) -> None:
-        """Set the two predicted ids and the limits of their shares (of 65,536)."""
-        if self.step % _RENEW == 0:
-            total = self.seen.sum(axis=1, keepdims=True)
-            own = self.seen * (65_536 - 256) // total + 1
-            self.groups = np.zeros((len(own), 257), np.int64)
-            np.cumsum(own, axis=1, out=self.groups[:, 1:])
-            self.groups[:, 256] = 65_536
-        self.step += 1
-        self.slot1 = self.at1 + (self.before1 * 40_503 >> 3 & (1 << _BITS1) - 1)
-        self.slot2 = self.at2 + ((self.before1 * 40_503 ^ self.before2 * 30_011) >> 3 & (1 << _BITS2) - 1)
-        entry1, entry2 = self.next1[self.slot1], self.next2[self.slot2]
-        self.id1, self.id2 = entry1 >> 3, entry2 >> 3
-        self.stand1, self.stand2 = entry1 & 7, entry2 & 7
-        self.level1, self.level2 = self.at_standing + self.stand1, self.at_standing + self.stand2
-        p1, p2 = self.share1[self.level1], self.share2[self.level2]
-        rest = (65_536 - p2) * p1 >> 16
-        agree = self.id1 == self.id2
-        self.limit2 = p2 + rest * agree
-        self.limit1 = p2 + rest
-
-    def update(self, ids: np.ndarray) -> None:
-        """Learn the ids that came."""
-        for right, slot, nxt, stand, level, share in (
-                (ids == self.id1, self.slot1, self.next1, self.stand1, self.level1, self.share1),
-                (ids == self.id2, self.slot2, self.next2, self.stand2, self.level2, self.share2)):
-            old = share[level]
-            share[level] = old + ((right * 64_000 + 400 - old) >> _RATE)
-            nxt[slot] = ids << 3 | np.minimum(stand + 1, _STANDING - 1) * right
-        self.before2, self.before1 = self.before1, ids
-
-
-def _narrow(low, span, start, size, shift):
-    """Take the part [start, start + size) of 2**shift of each range; say which ranges must give out 32 bits."""
-    unit = span >> np.uint64(shift)
-    low = low + unit * start.astype(np.uint64)
-    span = unit * size.astype(np.uint64)
-    return low, span, span < _FULL
-
-
-def _fit(low, span):
-    """Shorten small ranges that cross a multiple of 2**32, so that their upper half is settled."""
-    room = _FULL - (low & _LOW)
-    return np.minimum(span, room)
+    """What a block's ids so far foretell; coder and decoder keep it in the same state."""
+
+    def __init__(self):
+        self.next1, self.next2 = np.zeros(MAX_ID + 1, np.int32), np.zeros(1 << _BITS2, np.int32)
+        self.came = np.zeros((3, 512))   # by standing: order 2 right, only order 1 right, neither
+        self._share(np.zeros(MAX_ID + 1, np.int64))
+
+    def _share(self, seen: np.ndarray) -> None:
+        """Deal out the coding range: by standing to the foretold ids and order 0, and within order 0 to each id."""
+        size = 1 + seen * ((1 << _SLOT) - len(seen)) // max(1, int(seen.sum()))
+        size[int(seen.argmax())] += (1 << _SLOT) - int(size.sum())
+        self.slots = size
+        # A foretold id has its share alone: the second half of these two tables.
+        self.start = np.concatenate([np.cumsum(size) - size, np.zeros(len(size), np.int64)]).astype(np.int32)
+        self.size = np.concatenate([size, np.ones(len(size), np.int64)]).astype(np.int32)
+        came = self.came + np.array([[0.02], [0.02], [1]])
+        two, one = 1 + (came[:2] / came.sum(axis=0) * ((1 << _SHARE) - 3)).astype(np.int64)
+        self.none = (1 << _SHARE) - two - one
+        self.limit2, self.limit1 = two << _SLOT, two + one << _SLOT
+        self.base = np.concatenate([np.zeros(len(two), np.int64), self.limit2, self.limit1])
+        self.times = np.concatenate([self.limit2, one << _SLOT, self.none])
+
+    def part(self, case: np.ndarray, standing: np.ndarray, entry: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of parts of the range; case 0: order 2 was right, 1: only order 1, 2: neither."""
+        which = (case << 9) + standing
+        base, times = self.base.take(which, mode="clip"), self.times.take(which, mode="clip")
+        start, size = self.start.take(entry, mode="clip"), self.size.take(entry, mode="clip")
+        base += start * times
+        times *= size
+        return base.view(np.uint64), times.view(np.uint64)
+
+    def predict(self, before1: np.ndarray, before2: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids foretold by order 1 and order 2, and their common standing."""
+        entry1, entry2 = self.next1.take(before1, mode="clip"), self.next2.take(_after_two(before1, before2), mode="clip")
+        id1, id2 = entry1 >> 4, entry2 >> 4
+        return id1, id2, (entry2 & 15) << 5 | (entry1 & 15) << 1 | (id1 == id2)
+
+    def learn(self, table: np.ndarray, known: int) -> None:
+        """Learn from the ids so far, a row for each step; ``known`` rows were learnt from before."""
+        before = np.concatenate([np.zeros((2, table.shape[1]), np.int64), table])
+        ids, before1, before2 = table.ravel(), before[1:-1].ravel(), before[:-2].ravel()
+        new = slice(known * table.shape[1], None)
+        id1, id2, standing = self.predict(before1[new], before2[new])
+        right2 = ids[new] == id2
+        right1 = (ids[new] == id1) & ~right2
+        for came, which in zip(self.came, (right2, right1, ~(right1 | right2))):
+            came *= 0.25
+            came += np.bincount(standing[which], minlength=512)
+        self.next1 = _followers(before1, ids, MAX_ID + 1)
+        self.next2 = _followers(_after_two(before1, before2), ids, 1 << _BITS2)
+        self._share(np.bincount(ids, minlength=MAX_ID + 1))
+
+
+def _shape(n: int) -> tuple[int, int]:
+    """Steps and lanes of a block with n ids."""
+    steps = -(-n // max(1, min(_LANES, n // _LANE_IDS)))
+    return steps, -(-n // steps)
+
+
+def _rounds(steps: int) -> list[tuple[int, int]]:
+    """Runs of steps with the same model."""
+    cuts = [0, *(x for x in _LEARN if x < steps), steps]
+    return list(zip(cuts, cuts[1:]))
+
+
+def _encode(ids: np.ndarray) -> np.ndarray:
+    """The 32-bit words of a block."""
+    steps, lanes = _shape(len(ids))
+    table = np.zeros(steps * lanes, np.int64)
+    table[:len(ids)] = ids
+    before = np.zeros((steps + 2, lanes), np.int64)
+    before[2:] = table.reshape(lanes, steps).T
+    table, model = before[2:], _Model()
+    out = np.zeros(lanes * (steps + 2), np.uint32)
+    first = np.arange(lanes) * (steps + 2)
+    at, given = first.copy(), []
+    low, span = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
+    for a, b in _rounds(steps):
+        if a:
+            model.learn(table[:a], known)
+        known = a
+        for k in range(a, b, _ROWS):
+            rows = slice(k, min(k + _ROWS, b))
+            now = table[rows]
+            id1, id2, standing = model.predict(before[1:-1][rows], before[:-2][rows])
+            case = (1 - (now == id2).view(np.int8)) * (2 - (now == id1).view(np.int8))
+            starts, sizes = model.part(case.astype(np.int64), standing, now + ((case < 2).astype(np.int64) << 16))
+            for start, size in zip(starts, sizes):
+                unit = span >> _W
+                start = start * unit
+                low += start
+                over = at[low < start] - 1   # carry into the words already given out
+                while len(over):
+                    out[over] += np.uint32(1)
+                    over = over[out[over] == 0] - 1
+                span = unit * size
+                small = np.flatnonzero(span < _FULL)
+                place, kept = at[small], low[small]
+                out[place] = kept >> _W
+                given.append(place)
+                at[small] = place + 1
+                low[small] = kept << _W
+                span[small] <<= _W
+    out[at], out[at + 1] = low >> _W, low & (_FULL - np.uint64(1))
+    # Words stand in the order in which the decoder takes them: two of each lane, then one whenever a lane needs it.
+    return out[np.concatenate([first, first + 1, *(x + 2 for x in given)])]
+
+
+def _decode(data: np.ndarray, n: int) -> np.ndarray:
+    """The n ids of a block."""
+    steps, lanes = _shape(n)
+    before, model = np.zeros((steps + 2, lanes), np.int64), _Model()
+    table = before[2:]
+    data = data.astype(np.uint64)
+    code, at = data[:lanes] << _W | data[lanes:2 * lanes], 2 * lanes
+    span = np.full(lanes, (1 << 64) - 1, np.uint64)
+    for a, b in _rounds(steps):
+        if a:
+            model.learn(table[:a], known)
+        known = a
+        of_slot = np.repeat(np.arange(MAX_ID + 1, dtype=np.uint16), model.slots)
+        for step in range(a, b):
+            id1, id2, standing = model.predict(before[step + 1], before[step])
+            limit1 = model.limit1.take(standing, mode="clip")
+            unit = span >> _W
+            place = (code // unit).view(np.int64)
+            # All bits are set where order 2 was right, and where either was.
+            two = place - model.limit2.take(standing, mode="clip") >> 63
+            place -= limit1
+            either = place >> 63
+            # Exact in doubles, as both are whole numbers below 2**33; where either was right, this is the first slot.
+            slot = (place / model.none.take(standing, mode="clip")).astype(np.int64)
+            new = of_slot.take(slot, mode="clip").astype(np.int64)
+            start, size = model.part(2 + two + either, standing, new - (either << 16))
+            table[step] = new ^ ((new ^ id1 ^ ((id1 ^ id2) & two)) & either)
+            code -= unit * start
+            span = unit * size
+            small = np.flatnonzero(span < _FULL)
+            code[small] = code[small] << _W | data[at:at + len(small)]
+            span[small] <<= _W
+            at += len(small)
+    return table.T.ravel()[:n].astype(np.uint32)
 
 
 def encode_blocks(ids: np.ndarray, block: int = BLOCK_IDS) -> tuple[bytes, np.ndarray, np.ndarray]:
     """Code ids (0 to 65,535). Returns the payload, and words of 32 bits and checksum of each block."""
     if len(ids) and int(ids.max()) > MAX_ID:
         raise ValueError("ids over 65,535 can't be coded")
-    blocks = -(-len(ids) // block)
-    if not blocks:
-        return b"", np.zeros(0, np.int64), np.zeros(0, np.int64)
-    steps = min(block, len(ids))
-    table = np.zeros(blocks * block, np.int64)
-    table[:len(ids)] = ids
-    table = np.ascontiguousarray(table.reshape(blocks, block)[:, :steps].T)
-    tail = len(ids) - (blocks - 1) * block
-    model = _Model(blocks)
-    out = np.zeros((blocks, 2 * steps + 2), np.uint32)
-    used = np.zeros(blocks, np.int64)
-    low, span = np.zeros(blocks, np.uint64), np.full(blocks, (1 << 64) - 1, np.uint64)
-
-    def give(which, low, span):
-        span[which] = _fit(low[which], span[which])
-        out[which, used[which]] = low[which] >> _W
-        used[which] += 1
-        low[which] <<= _W
-        span[which] <<= _W
-
-    for step in range(steps):
-        now = table[step]
-        if step == tail and blocks > 1:  # the last block has ended
-            end_low, end_used = low[-1], used[-1]
-        model.predict()
-        hit2 = now == model.id2
-        hit1 = (now == model.id1) & ~hit2
-        start = np.where(hit2, 0, np.where(hit1, model.limit2, model.limit1))
-        end = np.where(hit2, model.limit2, np.where(hit1, model.limit1, 65_536))
-        low, span, small = _narrow(low, span, start, end - start, 16)
-        if small.any():
-            give(np.flatnonzero(small), low, span)
-        new = np.flatnonzero(~(hit1 | hit2))
-        if len(new):
-            group, rest = now[new] >> 8, now[new] & 255
-            first = model.groups[new, group]
-            size = model.groups[new, group + 1] - first
-            a, b, small = _narrow(low[new], span[new], first * 256 + rest * size, size, 24)
-            low[new], span[new] = a, b
-            if small.any():
-                give(new[small], low, span)
-            model.seen[new, group] += 24
-        model.update(now)
-    if tail < steps:
-        low[-1], used[-1] = end_low, end_used
-    rows = np.arange(blocks)
-    out[rows, used], out[rows, used + 1] = low >> _W, low & _LOW
-    used += 2
-    sums = [zlib.crc32(ids[i * block:(i + 1) * block].astype("<u4").tobytes()) for i in range(blocks)]
-    payload = out[np.arange(out.shape[1]) < used[:, None]].astype("<u4").tobytes()
-    return payload, used, np.array(sums, np.int64)
+    parts = [ids[i:i + block] for i in range(0, len(ids), block)]
+    words = [_encode(x) for x in parts]
+    sums = [zlib.crc32(x.astype("<u4").tobytes()) for x in parts]
+    return b"".join(x.astype("<u4").tobytes() for x in words), np.array([len(x) for x in words], np.int64), np.array(sums, np.int64)
 
 
 def decode_blocks(payload: bytes, words: np.ndarray, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The ids of all blocks in a row; ``counts`` has the ids in each. Raises if a block doesn't match its checksum."""
-    blocks = len(words)
-    if not blocks:
-        return np.zeros(0, np.uint32)
-    order = np.argsort(-counts, kind="stable")
-    data = np.concatenate([np.frombuffer(payload, "<u4"), np.zeros(2, np.uint32)]).astype(np.uint64)
-    at = (np.cumsum(words) - words)[order]
-    steps = int(counts.max())
-    ends = np.searchsorted(-counts[order], -np.arange(steps), "left")  # blocks that still have an id at each step
-    table = np.zeros((steps, blocks), np.uint32)
-    model = _Model(blocks)
-    low, span = np.zeros(blocks, np.uint64), np.full(blocks, (1 << 64) - 1, np.uint64)
-    code = data[at] << _W | data[at + 1]
-    at += 2
-    last = len(data) - 1
-
-    def take(which, low, span, code):
-        span[which] = _fit(low[which], span[which])
-        low[which] <<= _W
-        span[which] <<= _W
-        code[which] = code[which] << _W | data[np.minimum(at[which], last)]
-        at[which] += 1
-
-    for step in range(steps):
-        model.predict()
-        place = np.minimum((code - low) // (span >> np.uint64(16)), np.uint64(65_535)).astype(np.int64)
-        hit2 = place < model.limit2
-        hit1 = (place < model.limit1) & ~hit2
-        start = np.where(hit2, 0, np.where(hit1, model.limit2, model.limit1))
-        end = np.where(hit2, model.limit2, np.where(hit1, model.limit1, 65_536))
-        now = np.where(hit2, model.id2, model.id1)
-        low, span, small = _narrow(low, span, start, end - start, 16)
-        if small.any():
-            take(np.flatnonzero(small), low, span, code)
-        new = np.flatnonzero(~(hit1 | hit2))
-        if len(new):
-            place = np.minimum((code[new] - low[new]) // (span[new] >> np.uint64(24)), np.uint64((1 << 24) - 1)).astype(np.int64)
-            group = np.zeros(len(new), np.int64)
-            for bit in (128, 64, 32, 16, 8, 4, 2, 1):
-                group += bit * (model.groups[new, group + bit] <= place >> 8)
-            first = model.groups[new, group]
-            size = model.groups[new, group + 1] - first
-            rest = np.minimum((place - first * 256) // size, 255)
-            a, b, small = _narrow(low[new], span[new], first * 256 + rest * size, size, 24)
-            low[new], span[new] = a, b
-            now[new] = group << 8 | rest
-            if small.any():
-                take(new[small], low, span, code)
-            model.seen[new, group] += 24
-        model.update(now)
-        table[step, :ends[step]] = now[:ends[step]]
-    back = np.argsort(order)
-    rows = table.T[back]
-    ids = rows[np.arange(steps) < counts[:, None]]
-    stops = np.cumsum(counts)
-    for i, (stop, n) in enumerate(zip(stops.tolist(), counts.tolist())):
-        if zlib.crc32(ids[stop - n:stop].astype("<u4").tobytes()) != int(sums[i]):
+    data, out = np.frombuffer(payload, "<u4"), [np.zeros(0, np.uint32)]
+    ends = np.cumsum(words)
+    for i, (end, size, n) in enumerate(zip(ends.tolist(), words.tolist(), counts.tolist())):
+        ids = _decode(data[end - size:end], n)
+        if zlib.crc32(ids.astype("<u4").tobytes()) != int(sums[i]):
             raise ValueError(f"block {i} doesn't match its checksum")
-    return ids
+        out.append(ids)
+    return np.concatenate(out)

@@ -23,6 +23,8 @@ from purgeflow.llm.piece_encoder import library_encoder, tokenizer_path
 from purgeflow.session import new_run_dir
 
 SEGMENT_BYTES = 10_000_000
+# Pieces a worker remembers; more than usual, as it holds little else.
+MAX_PIECES = 1_000_000
 
 SEGMENT = pa.schema([
     ("part", pa.int32()), ("seq", pa.int32()), ("ids_before", pa.int64()), ("n_ids", pa.int64()),
@@ -40,20 +42,16 @@ def write_id_files(docs: DataFrame, path: str, dest: str, end_id: int) -> None:
     empty table makes an empty file set. ``ids_before`` counts the ids of earlier
     segments of the same part.
     """
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = library_encoder(path), TaskContext.get().partitionId(), 0
+        encoder, part, before = library_encoder(path, MAX_PIECES), TaskContext.get().partitionId(), 0
         for seq, rows in enumerate(slices(batches, size=SEGMENT_BYTES)):
-            ids = []
-            for some in slices(iter([rows])):
-                ids += [x + end for x in encoder.encode(some.column("text").to_pylist())]
-            lengths = [len(x) // 4 for x in ids]
-            payload, words, sums = encode_blocks(np.frombuffer(b"".join(ids), "<u4"))
-            row = [part, seq, before, sum(lengths), rows.column("doc_id").to_pylist(), lengths,
-                   words.tolist(), sums.tolist(), payload]
+            ids, lengths = encoder.encode_flat(rows.column("text").to_pylist())
+            ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
+            payload, words, sums = encode_blocks(ids)
+            row = [part, seq, before, len(ids), rows.column("doc_id").to_pylist(), lengths, words, sums, payload]
             yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, SEGMENT)], schema=SEGMENT)
-            before += sum(lengths)
+            before += len(ids)
 
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(encode, SEGMENT_DDL).write.parquet(dest)

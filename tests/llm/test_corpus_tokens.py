@@ -68,6 +68,25 @@ def test_coded_blocks_round_trip(n, highest):
             id_codec.decode_blocks(payload, words, sums + 1, counts)
 
 
+def test_coded_ids_take_less_room_than_deflated_ones():
+    rng = np.random.default_rng(3)
+    phrases = [rng.zipf(1.3, rng.integers(1, 6)) % 50_000 for _ in range(20_000)]
+    ids = np.concatenate([phrases[i] for i in rng.zipf(1.2, 100_000) % len(phrases)]).astype(np.uint32)
+    payload, words, sums = id_codec.encode_blocks(ids)
+    assert id_codec.decode_blocks(payload, words, sums, np.array([len(ids)])).tolist() == ids.tolist()
+    assert len(payload) < len(zlib.compress(ids.astype("<u2").tobytes()))
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_of_all_letters_equal_the_library(name):
+    """Python and the library may know different letters."""
+    letters = [c for c in map(chr, range(0x32000)) if c.isalpha()]
+    texts = [" ".join(f"a{c}{c}e" for c in letters[i::40]) for i in range(40)]
+    got = library_encoder(tokenizer_path(name)).encode(texts)
+    whole = Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(x, "<u4").tolist() for x in got] == [e.ids for e in whole]
+
+
 def test_id_files_hold_all_documents_in_order(spark, docs, scratch):
     id_files.write_id_files(docs, tokenizer_path("byte_bpe_50k.json"), scratch + "/ids", end_id=2)
     rows = sorted(id_files.read_id_files(spark, scratch + "/ids").collect(), key=lambda r: r["start"])
