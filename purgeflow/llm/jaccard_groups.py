@@ -28,6 +28,7 @@ from purgeflow.operators.components import connected_components
 from purgeflow.session import new_run_dir
 
 BLOCK_SHINGLES = 50_000
+SHINGLED_BYTES = 1_000_000   # text cut into shingles in one go; it bounds the memory a task takes
 BROADCAST_ROWS = 2_000_000   # a table of ids up to this counted size is sent to every executor
 
 
@@ -35,7 +36,7 @@ def _with_sets(docs: DataFrame, width: int, everything: bool) -> DataFrame:
     """doc_id, hash (of the text), n (shingles), class (hash of the set) and shingles: all, or those in the first quarter of the range."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size=SHINGLED_BYTES):
             value, n = shingle_sets(part.column("text"), width)
             place = np.arange(len(value)) - np.repeat(np.cumsum(n) - n, n)
             ends = np.cumsum(n)

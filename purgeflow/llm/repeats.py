@@ -224,7 +224,8 @@ def _cutter(length: int, whole_characters: bool) -> Column:
             spans.append(n)
         return pd.DataFrame({"kept": kept, "spans": spans})
 
-    return cut
+    # Else a filter on the result is moved below it and cuts every text a second time, in a second worker.
+    return cut.asNondeterministic()
 
 
 def remove_repeats(docs: DataFrame, work_dir: str, length: int = 100, whole_characters: bool = False) -> DataFrame:

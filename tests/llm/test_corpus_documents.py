@@ -110,6 +110,13 @@ def test_repeats_over_the_border_of_two_chunks(spark, scratch):
     assert bytes(cut[2]["kept"]).decode() == long and cut[2]["spans"] == 1   # both repeats lie side by side
 
 
+def test_a_filter_on_what_is_left_cuts_no_text_twice(docs, scratch):
+    cut = repeats.remove_repeats(docs, scratch + "/once")
+    left = cut.withColumn("text", F.col(f"{cut.columns[-1]}.kept").cast("string")).filter("char_length(text) > 0")
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_lengths_that_places_cannot_hold_are_refused(docs, scratch):
     for length in (39, 5_000):
         with pytest.raises(ValueError, match="length must be"):
