@@ -6,8 +6,9 @@ a phrase, and it depends on nothing but its own bytes. So
 
 1. equal phrases are found as a whole: all but the first one are repeats throughout;
 2. the distinct phrases are the dictionary. Only those that share a trigger with another one
-   can still share strings; their suffixes, cut to ``length`` bytes, are put in order by
-   fingerprint, equal ones next to each other, and all but the first of the corpus are repeats.
+   can still share strings, and only strings around a margin of the trigger that they share too;
+   these suffixes, cut to ``length`` bytes, are put in order by fingerprint, equal ones next to
+   each other, and all but the first of the corpus are repeats.
 
 A phrase that stands for thousands of copies is compared once, and each task keeps one of its
 own equal phrases or suffixes only, so no key gathers more rows than there are tasks' slices.
@@ -38,6 +39,10 @@ _BASE, _ONE = 0x9E3779B97F4A7C15, np.uint64(1)
 PLACE_BITS, MARK_BITS = 32, 20
 MOST_STRINGS = (1 << PLACE_BITS - MARK_BITS) - 1
 
+# So are a phrase's margins: fingerprints of the trigger with the bytes after it and before it (20 bits each), and how many
+# of the phrase's strings hold the margin before (12); all others hold the one after.
+MARGIN_BITS = 20
+
 
 class Hashes:
     """Hashes of any substring of some bytes, from sums of weighted bytes."""
@@ -108,11 +113,21 @@ def _first_of_each(key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.nd
     return first
 
 
-_ROWS = ["trigger", "phrase", "doc", "place", "known"]
+def _margins(hashes: Hashes, at: np.ndarray, starts: np.ndarray, ends: np.ndarray, phrase: np.ndarray, length: int) -> np.ndarray:
+    """The margins of the trigger ``at`` in each phrase, packed; equal strings hold the same one, with equal bytes."""
+    reach = (length - TRIGGER + 1) // 2
+    count = np.clip(at - reach + 1 - starts, 0, ends - starts)
+    before = np.where(count > 0, hashes.of(np.maximum(at - reach, starts), at + TRIGGER), phrase)
+    after = np.where(count < ends - starts, hashes.of(at, np.minimum(at + length - reach + 1, ends + length - 1)), phrase)
+    low, bits = np.uint64((1 << MARGIN_BITS) - 1), np.uint64(PLACE_BITS - MARK_BITS)
+    return (((after & low) << np.uint64(MARGIN_BITS) | before & low) << bits).astype(np.int64) | count
+
+
+_ROWS = ["trigger", "phrase", "doc", "place", "margins", "known"]
 
 
 def _phrases(texts: DataFrame, length: int) -> DataFrame:
-    """Each phrase's trigger and hash, document and place; ``known``: repeats a phrase of the same slice.
+    """Each phrase's trigger and hash, document, place and margins; ``known``: repeats a phrase of the same slice.
 
     Known repeats get a trigger of their own, so that they don't gather with the others.
     """
@@ -136,10 +151,32 @@ def _phrases(texts: DataFrame, length: int) -> DataFrame:
                 place = (starts - first[part] + base[part]) << PLACE_BITS | (ends - starts) << MARK_BITS | mark[owner]
                 fresh = _first_of_each(phrase, doc[owner], place)
                 trigger = np.where(fresh, trigger, mix(phrase ^ mix(place.astype(np.uint64) + doc[owner].astype(np.uint64))))
-                yield pa.RecordBatch.from_arrays([pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64)),
-                                                  pa.array(doc[owner]), pa.array(place), pa.array(~fresh)], _ROWS)
+                margins = _margins(hashes, at[starts], starts, ends, phrase, length)
+                yield pa.RecordBatch.from_arrays([pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64)), pa.array(doc[owner]),
+                                                  pa.array(place), pa.array(margins), pa.array(~fresh)], _ROWS)
+
+    return texts.select("doc", "mark", "text") \
+        .mapInArrow(parse, "trigger long, phrase long, doc long, place long, margins long, known boolean")
+
+
+def _narrowed(phrases: DataFrame) -> DataFrame:
+    """Whole repeats as they are; of each other phrase, only the strings around a margin that another phrase has too."""
+    bits = PLACE_BITS - MARK_BITS
+    before = F.shiftright("margins", bits).bitwiseAND((1 << MARGIN_BITS) - 1)
+    after = F.shiftright("margins", bits + MARGIN_BITS)
+    border, count = F.col("margins").bitwiseAND(MOST_STRINGS), F.shiftright("place", MARK_BITS).bitwiseAND(MOST_STRINGS)
+    return phrases.withColumns({"before": before, "after": after}) \
+        .withColumn("first", F.when(_differ("trigger", "before"), F.lit(0)).otherwise(border)) \
+        .withColumn("end", F.when(_differ("trigger", "after"), count).otherwise(border)) \
+        .filter("repeat or first < end") \
+        .withColumn("place", F.when(F.col("repeat"), F.col("place")).otherwise(
+            F.col("place") + F.col("first") * (1 << PLACE_BITS) + (F.col("end") - F.col("first") - count) * (1 << MARK_BITS)))
 
-    return texts.select("doc", "mark", "text").mapInArrow(parse, "trigger long, phrase long, doc long, place long, known boolean")
+
+def _differ(*key: str) -> Column:
+    """Whether the rows with the same ``key`` hold different phrases."""
+    rows = Window.partitionBy(*key)
+    return F.min("phrase").over(rows) != F.max("phrase").over(rows)
 
 
 def _suffixes(texts: DataFrame, length: int) -> DataFrame:
@@ -177,6 +214,20 @@ def _keyed(docs: DataFrame) -> DataFrame:
                              "mark": F.coalesce(F.crc32("text"), F.lit(0)).bitwiseAND((1 << MARK_BITS) - 1)})
 
 
+def _write_step(rows: DataFrame, path: str) -> None:
+    """Write an intermediate table and free the disk that its shuffles took.
+
+    Else Spark keeps shuffle files until the driver happens to collect its garbage, and those of all steps can pile up.
+    """
+    conf, key = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, "false")
+    conf.set(key, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        conf.set(key, before)
+
+
 def repeated_strings(docs: DataFrame, work_dir: str, length: int = 100) -> DataFrame:
     """Where strings of ``length`` bytes start that also start earlier in the corpus: doc, mark, places (packed).
 
@@ -186,21 +237,21 @@ def repeated_strings(docs: DataFrame, work_dir: str, length: int = 100) -> DataF
         raise ValueError(f"strings of {length} bytes: the length must be from {TRIGGER} to {TRIGGER + MOST_STRINGS - 1}")
     spark = docs.sparkSession
     texts = _keyed(docs.select("doc_id", "text")).filter(F.octet_length("text") >= length).select("doc", "mark", "text")
-    by_trigger, by_phrase = Window.partitionBy("trigger"), Window.partitionBy("trigger", "phrase")
     own = F.struct("doc", "place")
-    _phrases(texts, length) \
-        .withColumn("mixed", F.min("phrase").over(by_trigger) != F.max("phrase").over(by_trigger)) \
-        .withColumn("repeat", F.col("known") | (F.min(own).over(by_phrase) < own)) \
-        .filter("mixed or repeat").select("doc", "place", "repeat").write.parquet(f"{work_dir}/phrases")
+    phrases = _phrases(texts, length) \
+        .withColumn("mixed", _differ("trigger")) \
+        .withColumn("repeat", F.col("known") | (F.min(own).over(Window.partitionBy("trigger", "phrase")) < own)) \
+        .filter("mixed or repeat")
+    _write_step(_narrowed(phrases).select("doc", "place", "repeat"), f"{work_dir}/phrases")
     phrases = spark.read.parquet(f"{work_dir}/phrases")
     mark = F.col("place").bitwiseAND((1 << MARK_BITS) - 1).alias("mark")
 
     def by_text(places: DataFrame) -> DataFrame:
         return places.groupBy("doc", mark).agg(F.collect_list("place").alias("places"))
 
-    _suffixes(texts.join(by_text(phrases.filter("not repeat")), ["doc", "mark"]), length) \
-        .withColumn("repeat", F.col("known") | (F.min(own).over(Window.partitionBy("string")) < own)) \
-        .filter("repeat").select("doc", "place").write.parquet(f"{work_dir}/strings")
+    strings = _suffixes(texts.join(by_text(phrases.filter("not repeat")), ["doc", "mark"]), length) \
+        .withColumn("repeat", F.col("known") | (F.min(own).over(Window.partitionBy("string")) < own))
+    _write_step(strings.filter("repeat").select("doc", "place"), f"{work_dir}/strings")
     return by_text(phrases.filter("repeat").select("doc", "place").union(spark.read.parquet(f"{work_dir}/strings")))
 
 

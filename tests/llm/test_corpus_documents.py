@@ -1,8 +1,10 @@
 """Document and vector operators against brute force, on made-up rows with odd ones among them."""
 
+import glob
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -110,6 +112,28 @@ def test_repeats_over_the_border_of_two_chunks(spark, scratch):
     assert bytes(cut[2]["kept"]).decode() == long and cut[2]["spans"] == 1   # both repeats lie side by side
 
 
+def test_finished_steps_leave_no_shuffle_files(spark, docs, scratch):
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def shuffled():
+        return {f for folder in folders for f in glob.glob(f"{folder}/*/shuffle_*.data")}
+
+    before = shuffled()
+    repeats.repeated_strings(docs, scratch + "/steps")
+    until = time.time() + 10
+    while shuffled() - before and time.time() < until:   # they go in the background
+        time.sleep(0.1)
+    assert not shuffled() - before
+
+
+def test_strings_around_a_short_common_passage_are_not_compared(spark, scratch):
+    rng = random.Random(5)
+    passage, *rest = ("".join(rng.choices("abcdefgh ", k=k)) for k in [65] + [300] * 40)
+    docs = spark.createDataFrame([(i, a + passage + b) for i, (a, b) in enumerate(zip(rest[::2], rest[1::2]))], "doc_id long, text string")
+    assert not repeats.repeated_strings(docs, scratch + "/short").count()
+    assert not spark.read.parquet(scratch + "/short/phrases").count()
+
+
 def test_a_filter_on_what_is_left_cuts_no_text_twice(docs, scratch):
     cut = repeats.remove_repeats(docs, scratch + "/once")
     left = cut.withColumn("text", F.col(f"{cut.columns[-1]}.kept").cast("string")).filter("char_length(text) > 0")
